@@ -208,13 +208,24 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> str:
         """Add the rows of ``df`` to ``name`` (created if missing)."""
+        return self.append_all([(df, name)])
+
+    def append_all(self, items: Sequence[tuple[DataFrame, str]]) -> str:
+        """Append to several tables in one commit: all become visible together,
+        or none if the run stops before the commit."""
         version = new_version()
-        path = f"{self._table_dir(name)}/version={version}"
-        df.write.parquet(path)
-        self._record(
-            [dict(table_name=name, version=version, kind="append", partition_column=None,
-                  partition_value=None, path=path, schema_json=df.schema.json())]
-        )
+        by_table: dict[str, DataFrame] = {}
+        for df, name in items:
+            by_table[name] = df if name not in by_table else by_table[name].unionByName(df)
+        entries = []
+        for name, df in by_table.items():
+            path = f"{self._table_dir(name)}/version={version}"
+            df.write.parquet(path)
+            entries.append(
+                dict(table_name=name, version=version, kind="append", partition_column=None,
+                     partition_value=None, path=path, schema_json=df.schema.json())
+            )
+        self._record(entries)
         return version
 
     def _partition_dir(self, name: str, column: str, value: str, version: str) -> str:
