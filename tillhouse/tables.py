@@ -81,6 +81,21 @@ class Inputs:
         raise AttributeError(name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    For CPU-heavy per-row work (parsing landing text) on an input that
+    arrives in fewer partitions than cores, such as one small file. Large
+    inputs already split into many partitions and pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def new_version() -> str:
     """A sortable, unique version id: UTC time to the microsecond plus a random suffix."""
     now = dt.datetime.now(dt.timezone.utc)
