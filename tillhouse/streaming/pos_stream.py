@@ -157,13 +157,13 @@ STREAM_FACT_COLUMNS = [
     "transaction_id", "customer_sk", "product_id", "transaction_date", "quantity", "unit_price", "total_amount",
     "source_system", "created_at", "arrived_at", "message_id",
 ]
-ARRIVAL_ORDER = greatest_first(["arrived_at", "message_id"])
+ARRIVAL_ORDER = ("arrived_at", "message_id")  # latest arrival first
 
 
 def stream_fact_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Clean rows of a batch as fact rows, the latest arrival per transaction id."""
     clean = rows.where(is_clean(cleanse.pos_valid()))
-    latest = latest_per_key(clean, ["transaction_id"], ARRIVAL_ORDER)
+    latest = latest_per_key(clean, ["transaction_id"], greatest_first(ARRIVAL_ORDER))
     looked_up = as_of_lookup(latest, dimension, "customer_id", "timestamp")
     return looked_up.select(
         "transaction_id",
@@ -192,7 +192,7 @@ def merge_latest_arrival(store: Warehouse, batch_rows: DataFrame) -> None:
     touched_ids = batch_rows.select("transaction_id").distinct()
     previous = current.join(touched_ids, current["transaction_id"].eqNullSafe(touched_ids["transaction_id"]),
                             "left_semi")
-    merged = latest_per_key(previous.unionByName(batch_rows), ["transaction_id"], ARRIVAL_ORDER)
+    merged = latest_per_key(previous.unionByName(batch_rows), ["transaction_id"], greatest_first(ARRIVAL_ORDER))
     dates = [r[0] for r in batch_rows.select("transaction_date").unionByName(
         previous.select("transaction_date")).distinct().collect()]  # touched days: bounded by the calendar
     untouched_in_dates = current.join(touched_ids, current["transaction_id"].eqNullSafe(
