@@ -41,10 +41,10 @@ def spark(scratch):
             "spark.tillhouse.warehouse": f"{scratch}/warehouse",
             "spark.sql.warehouse.dir": f"{scratch}/spark-warehouse",
             "spark.driver.memory": "4g",
+            # Tests set their own shared checkpoint folder; a cluster names its own.
+            "spark.checkpoint.dir": f"{scratch}/checkpoints",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
