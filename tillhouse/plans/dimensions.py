@@ -38,8 +38,14 @@ def crm_input(crm: DataFrame) -> DataFrame:
 
 
 def build_customer_dimension(crm: DataFrame) -> DataFrame:
-    """The full type 2 customer history from all CRM export rows."""
-    return history.versions_from_rows(crm_input(crm), "customer_id", "updated_at", TRACKED).select(
+    """The full type 2 customer history from all CRM export rows.
+
+    One shuffle by customer id serves both the per-(customer, time) dedup and
+    the per-customer version windows: hash partitioning on the customer
+    clusters every finer key too.
+    """
+    rows = crm.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()).repartition("customer_id")
+    return history.versions_from_rows(crm_input(rows), "customer_id", "updated_at", TRACKED).select(
         DIMENSION_COLUMNS
     )
 
@@ -71,7 +77,9 @@ def incremental_replay(crm: DataFrame) -> DataFrame:
     Files are ordered by their latest load time, then name; the order is a
     per-file aggregate joined back to the rows.
     """
-    rows = crm_input(crm)
+    keyed = crm.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()).repartition("customer_id")
+    rows = crm_input(keyed)
+    # One row per export file: joined back without moving the customer partitioning.
     file_order = crm.groupBy("source_file").agg(F.max("ingestion_timestamp").alias("_file_loaded"))
     ordered = rows.join(file_order, "source_file")
     return history.replay_batches(

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tillhouse.plans import cleanse, dimensions, facts
 from tillhouse.run import Run
-from tillhouse.tables import Inputs
+from tillhouse.tables import Inputs, Warehouse
 
 
 def duplicate_keys(fact: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -262,13 +262,20 @@ def run_check_validity_range(spark: SparkSession, tables: str) -> DataFrame:
     return check_validity_range(dimensions.build_customer_dimension(Inputs(spark, tables).crm_exports))
 
 
-def run_run_checks(spark: SparkSession, tables: str, raise_on_failure: bool = True) -> DataFrame:
-    """Run the four checks on the built fact and dimension; raise if any fails.
-
-    The dimension the fact is checked against includes the unknown member
-    that unresolved facts point to, as the warehouse stores it."""
+def run_run_checks(
+    spark: SparkSession, tables: str, raise_on_failure: bool = True, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build and store the dimension (with the unknown member that unresolved
+    facts point to) and the fact, then run the four checks on the stored
+    tables, so each check is a scan rather than a rebuild; raise if any fails."""
+    store = warehouse or Warehouse.default(spark)
     fact, dim = _fact_and_dimension(spark, tables)
-    return checks_or_raise(fact, dimensions.with_unknown_member(dim), raise_on_failure)
+    store.replace(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION)
+    facts.require_transaction_ids(fact)
+    facts.write_fact(store, fact)
+    return checks_or_raise(
+        store.read(facts.FACT_TABLE), store.read(dimensions.CUSTOMER_DIMENSION), raise_on_failure
+    )
 
 
 def run_duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:

@@ -136,21 +136,24 @@ class Warehouse:
             return
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         rows = [{**e, "committed_at": stamp} for e in entries]
+        # One catalog folder per table: reading a table lists only its own entries.
         (
             self.spark.createDataFrame(rows, CATALOG_SCHEMA)
             .coalesce(1)
             .write.mode("append")
+            .partitionBy("table_name")
             .json(self._catalog_path())
         )
 
     def _entries(self, name: str) -> list:
+        entry_schema = T.StructType([f for f in CATALOG_SCHEMA.fields if f.name != "table_name"])
         try:
-            catalog = self.spark.read.schema(CATALOG_SCHEMA).json(self._catalog_path())
-        except Exception as exc:  # no catalog yet
+            catalog = self.spark.read.schema(entry_schema).json(f"{self._catalog_path()}/table_name={name}")
+        except Exception as exc:  # no entry for this table yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return catalog.where(F.col("table_name") == name).orderBy("version").collect()
+        return catalog.orderBy("version").collect()
 
     def exists(self, name: str) -> bool:
         return bool(self._entries(name))
@@ -249,12 +252,13 @@ class Warehouse:
     def _write_partitioned(
         self, df: DataFrame, name: str, column: str, version: str, sort_within: Sequence[str]
     ) -> list[str]:
-        # One shuffle groups each partition value's rows into one writer task
-        # group; sorting inside keeps row groups tight on the clustering keys.
+        # Range partitioning on (partition value, clustering keys): a large
+        # day is split over several writer tasks instead of one, each task
+        # writes few partition folders, and sorting inside keeps row groups
+        # tight on the clustering keys.
         staged = df.withColumn("version", F.lit(version))
-        staged = staged.repartition(column)
-        if sort_within:
-            staged = staged.sortWithinPartitions(column, *sort_within)
+        staged = staged.repartitionByRange(column, *sort_within)
+        staged = staged.sortWithinPartitions(column, *sort_within)
         staged.write.mode("append").partitionBy(column, "version").parquet(self._table_dir(name))
         # Partition values actually written, read back from the new folders'
         # names (no data pages are read); one small row per value.
