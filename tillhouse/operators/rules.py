@@ -28,7 +28,10 @@ def is_clean(valid: Column) -> Column:
 
 
 def clean_rows(df: DataFrame, valid: Column) -> DataFrame:
-    return df.where(is_clean(valid))
+    """Rows whose validity predicate is true. A filter already drops NULL, so the
+    bare predicate is used: its conjuncts (IS NOT NULL tests, comparisons) are
+    pushed into the scan."""
+    return df.where(valid)
 
 
 def quarantined_rows(

@@ -17,7 +17,7 @@ from tillhouse.functions.columns import greatest_first, money_sum, money_sum_dec
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans import cleanse, dimensions, facts
 from tillhouse.run import Run
-from tillhouse.tables import Inputs
+from tillhouse.tables import Inputs, Warehouse
 
 
 def _year_range(year: int):
@@ -195,10 +195,17 @@ def run_customers_over_spend(spark: SparkSession, tables: str, threshold: float
 
 
 def run_recent_transactions(
-    spark: SparkSession, tables: str, start: dt.date = dt.date(2024, 12, 1), end: dt.date = dt.date(2024, 12, 31)
+    spark: SparkSession,
+    tables: str,
+    start: dt.date = dt.date(2024, 12, 1),
+    end: dt.date = dt.date(2024, 12, 31),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
+    """Refresh the stored fact, then read only the date partitions of the range."""
+    store = warehouse or Warehouse.default(spark)
     fact, dim = _fact_and_dimension(spark, tables)
-    return recent_transactions(fact, dim, start, end)
+    facts.write_fact(store, fact)
+    return recent_transactions(store.read(facts.FACT_TABLE), dim, start, end)
 
 
 def run_sales_by_tier_at_purchase(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,9 +142,11 @@ def daily_sales_summary(fact: DataFrame) -> DataFrame:
 
 def require_transaction_ids(fact: DataFrame) -> None:
     """Fail before writing when a fact row has no transaction id (a declared NOT NULL)."""
+    from tillhouse.schemas import DeclaredSchemaViolation
+
     missing = fact.where(F.col("transaction_id").isNull()).limit(1).count()
     if missing:
-        raise ValueError("fact rows without transaction_id; the fact is not written")
+        raise DeclaredSchemaViolation("fact rows without transaction_id; the fact is not written")
 
 
 def write_fact(store: Warehouse, fact: DataFrame) -> str:
@@ -200,9 +202,7 @@ def run_point_in_time_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def run_build_fact(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the fact and overwrite the fact table with it (a rerun gives the same table)."""
     store = warehouse or Warehouse.default(spark)
-    fact = build_fact(Inputs(spark, tables))
-    require_transaction_ids(fact)
-    write_fact(store, fact)
+    write_fact(store, build_fact(Inputs(spark, tables)))
     return store.read(FACT_TABLE)
 
 

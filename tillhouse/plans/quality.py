@@ -271,7 +271,6 @@ def run_run_checks(
     store = warehouse or Warehouse.default(spark)
     fact, dim = _fact_and_dimension(spark, tables)
     store.replace(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION)
-    facts.require_transaction_ids(fact)
     facts.write_fact(store, fact)
     return checks_or_raise(
         store.read(facts.FACT_TABLE), store.read(dimensions.CUSTOMER_DIMENSION), raise_on_failure

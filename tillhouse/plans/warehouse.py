@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.rules import split_by_rules
+from tillhouse import schemas
 from tillhouse.plans import cleanse, dimensions, facts, quality
 from tillhouse.run import Run
 from tillhouse.sources import ingest as ingest_mod
@@ -141,6 +142,7 @@ def build_warehouse(inputs: Inputs, store: Warehouse, run: Run | None = None) ->
     audit rows follow the fact write.
     """
     run = run or Run()
+    schemas.create_missing(store)
     store.replace(cleanse.cleanse_pos(inputs.pos_txn, run), cleanse.POS_CLEAN_TABLE)
     store.replace(cleanse.quarantine_pos(inputs.pos_txn, run), cleanse.POS_QUARANTINE_TABLE)
     store.replace(cleanse.cleanse_orders(inputs.web_orders, run), cleanse.ORDERS_CLEAN_TABLE)
@@ -150,7 +152,10 @@ def build_warehouse(inputs: Inputs, store: Warehouse, run: Run | None = None) ->
     ).createOrReplaceTempView(cleanse.SUMMARY_VIEW)
 
     dim = dimensions.build_customer_dimension(inputs.crm_exports)
-    store.replace(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION)
+    store.replace(
+        schemas.require_declared(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION),
+        dimensions.CUSTOMER_DIMENSION,
+    )
     store.replace(dimensions.scd1_products(inputs.erp_stock, run), dimensions.PRODUCT_DIMENSION)
     stored_dim = store.read(dimensions.CUSTOMER_DIMENSION)
     versions = stored_dim.where(F.col("customer_sk") != -1)
