@@ -149,10 +149,15 @@ class Warehouse:
         entry_schema = T.StructType([f for f in CATALOG_SCHEMA.fields if f.name != "table_name"])
         try:
             catalog = self.spark.read.schema(entry_schema).json(f"{self._catalog_path()}/table_name={name}")
+            # Only the newest full version and what came after it matter; the
+            # filter runs on the executors, so history never reaches the driver.
+            newest_full = catalog.where(F.col("kind") == "full").agg(F.max("version")).first()[0]
         except Exception as exc:  # no entry for this table yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
+        if newest_full is not None:
+            catalog = catalog.where(F.col("version") >= newest_full)
         return catalog.orderBy("version").collect()
 
     def exists(self, name: str) -> bool:
