@@ -64,9 +64,10 @@ def high_value_customers(
     txns: DataFrame, profiles: DataFrame, tier: str = "Gold", threshold: float = 100.0
 ) -> DataFrame:
     """Distinct active customers of ``tier`` with a non-return sale above ``threshold``."""
+    # Distinct buyers first: a house account with many sales becomes one row per task.
     sales = txns.where(
         (F.col("is_return") == F.lit(False)) & (F.col("sale_amount") > F.lit(threshold))
-    ).select("customer_id")
+    ).select("customer_id").distinct()
     members = profiles.where((F.col("loyalty_tier") == tier) & (F.col("is_active") == F.lit(True))).select(
         "customer_id"
     )
@@ -112,7 +113,10 @@ def customers_over_spend(fact: DataFrame, dimension: DataFrame, threshold: float
 
 def recent_transactions(fact: DataFrame, dimension: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Fact rows dated ``start`` to ``end`` with their customer version attached."""
-    rows = fact.where(F.col("transaction_date").between(F.lit(start), F.lit(end)))
+    # Key -1 (unresolved customer) never matches a version: dropped before the shuffle.
+    rows = fact.where(
+        F.col("transaction_date").between(F.lit(start), F.lit(end)) & (F.col("customer_sk") != -1)
+    )
     return rows.join(dimension.select("customer_sk", "customer_id", "loyalty_status"), "customer_sk").select(
         *facts.FACT_COLUMNS, "customer_id", "loyalty_status"
     )
@@ -120,13 +124,23 @@ def recent_transactions(fact: DataFrame, dimension: DataFrame, start: dt.date, e
 
 def sales_by_tier_at_purchase(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Sales per loyalty tier the customer held when buying."""
-    joined = fact.select("customer_sk", "total_amount").join(
-        dimension.select("customer_sk", "customer_id", "loyalty_status"), "customer_sk"
+    # Facts are reduced per customer key before the join (exact cents and a
+    # NaN flag carry the revenue), so no key is hot at the join.
+    per_version = (
+        fact.where(F.col("customer_sk") != -1)
+        .groupBy("customer_sk")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            money_sum_decimal("total_amount").alias("_cents"),
+            F.max(F.isnan("total_amount")).alias("_nan"),
+        )
     )
+    joined = per_version.join(dimension.select("customer_sk", "customer_id", "loyalty_status"), "customer_sk")
+    revenue = F.when(F.max("_nan"), F.lit(float("nan"))).otherwise(F.sum("_cents").cast("double"))
     return joined.groupBy("loyalty_status").agg(
-        F.count(F.lit(1)).alias("transactions"),
+        F.sum("_rows").cast("bigint").alias("transactions"),
         F.count_distinct("customer_id").alias("customers"),
-        money_sum("total_amount").alias("revenue"),
+        revenue.alias("revenue"),
     )
 
 

@@ -35,12 +35,15 @@ def check_unique(fact: DataFrame) -> DataFrame:
 
 def check_foreign_key(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Fact rows whose customer key matches no dimension row (NULL and -1 included)."""
-    orphans = fact.select("customer_sk").join(
+    # Fact rows are counted per key first, so the unresolved key -1 or a busy
+    # customer is one row per task at the anti-join.
+    per_key = fact.groupBy("customer_sk").agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = per_key.join(
         dimension.select("customer_sk").where(F.col("customer_sk").isNotNull()).distinct(),
         "customer_sk",
         "left_anti",
     )
-    return orphans.agg(F.count(F.lit(1)).alias("failures"))
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures"))
 
 
 def check_not_null(fact: DataFrame) -> DataFrame:
@@ -228,12 +231,17 @@ def unresolved_customer_report(looked_up: DataFrame, dimension: DataFrame) -> Da
     """Facts with key -1 per source and cause: customer never in the dimension, or a sale
     before the customer's first version."""
     known = dimension.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    unresolved = looked_up.where(F.col("customer_sk") == -1).select("source_system", "customer_id")
+    # Counted per (source, customer) before the join: a busy customer is one row per task.
+    unresolved = (
+        looked_up.where(F.col("customer_sk") == -1)
+        .groupBy("source_system", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     cause = F.when(F.col("_known").isNull(), "unknown_customer").otherwise("before_first_version")
     return (
         unresolved.join(known, "customer_id", "left")
         .groupBy("source_system", cause.alias("cause"))
-        .agg(F.count(F.lit(1)).alias("facts"))
+        .agg(F.sum("_rows").cast("bigint").alias("facts"))
     )
 
 
