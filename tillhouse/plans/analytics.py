@@ -172,6 +172,25 @@ def approx_daily_active_customers(looked_up: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
+def product_return_rates(fact: DataFrame) -> DataFrame:
+    """Per product and month: quantity sold, quantity returned, and the share returned.
+
+    Sales are fact rows with a non-negative amount, returns rows with a
+    negative amount (till returns); NaN amounts count as neither. A plain
+    aggregate, combined map-side, so a best-selling product is never hot.
+    """
+    amount = F.col("total_amount")
+    sold = F.sum(F.when((amount >= 0) & ~F.isnan(amount), F.col("quantity")).otherwise(F.lit(0)))
+    returned = F.sum(F.when(amount < 0, F.col("quantity")).otherwise(F.lit(0)))
+    monthly = (
+        fact.where(F.col("transaction_date").isNotNull())
+        .groupBy("product_id", F.date_format(F.trunc("transaction_date", "month"), "yyyy-MM-01").alias("month"))
+        .agg(sold.cast("bigint").alias("sold_quantity"), returned.cast("bigint").alias("returned_quantity"))
+    )
+    rate = F.when(F.col("sold_quantity") > 0, F.round(F.col("returned_quantity") / F.col("sold_quantity"), 6))
+    return monthly.withColumn("return_rate", rate)
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -233,3 +252,7 @@ def run_store_daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_approx_daily_active_customers(spark: SparkSession, tables: str) -> DataFrame:
     return approx_daily_active_customers(facts.looked_up_rows(Inputs(spark, tables)))
+
+
+def run_product_return_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return product_return_rates(_fact_and_dimension(spark, tables)[0])

@@ -457,3 +457,17 @@ WITH headers AS (
 )
 SELECT file_name, column_name, CAST(ROW_NUMBER() OVER (ORDER BY k) AS BIGINT) AS position FROM first_seen
 """
+
+PRODUCT_MONTHLY_RETURN_SHARE = f"""
+{_FACT_CTES}, monthly AS (
+  SELECT product_id, strftime(date_trunc('month', transaction_date), '%Y-%m-01') AS month,
+         CAST(SUM(CASE WHEN total_amount >= 0 AND NOT {_nan('total_amount')} THEN quantity ELSE 0 END) AS BIGINT)
+           AS sold_quantity,
+         CAST(SUM(CASE WHEN total_amount < 0 THEN quantity ELSE 0 END) AS BIGINT) AS returned_quantity
+  FROM fact WHERE transaction_date IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT product_id, month, sold_quantity, returned_quantity,
+       CASE WHEN sold_quantity > 0 THEN ROUND(returned_quantity / sold_quantity, 6) END AS return_rate
+FROM monthly
+"""
