@@ -11,7 +11,7 @@ from tillhouse.functions.columns import greatest_first
 from tillhouse.operators import history
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.run import Run
-from tillhouse.tables import Inputs, Warehouse
+from tillhouse.tables import Inputs, Warehouse, file_count, per_file
 
 # Customer attributes whose changes open a new version.
 TRACKED = ("first_name", "last_name", "email", "loyalty_status", "city", "country")
@@ -79,9 +79,10 @@ def incremental_replay(crm: DataFrame) -> DataFrame:
     """
     keyed = crm.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()).repartition("customer_id")
     rows = crm_input(keyed)
-    # One row per export file: joined back without moving the customer partitioning.
+    # One row per export file, broadcast (the file count is checked), so the
+    # rows keep their customer partitioning.
     file_order = crm.groupBy("source_file").agg(F.max("ingestion_timestamp").alias("_file_loaded"))
-    ordered = rows.join(file_order, "source_file")
+    ordered = rows.join(per_file(file_order, file_count(crm, "source_file")), "source_file")
     return history.replay_batches(
         ordered, "customer_id", "updated_at", TRACKED, ["_file_loaded", "source_file"]
     ).select(DIMENSION_COLUMNS)

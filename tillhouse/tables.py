@@ -96,6 +96,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+# Per-file tables (headers, load order, bad-line counts) are broadcast when
+# the number of files is at most this; above it the planner chooses the join.
+MAX_BROADCAST_FILES = 200_000
+
+
+def per_file(table: DataFrame, files: int) -> DataFrame:
+    """``table`` (at most one row per landing file) marked for broadcast when the
+    file count, measured by the caller, is within ``MAX_BROADCAST_FILES``."""
+    return F.broadcast(table) if files <= MAX_BROADCAST_FILES else table
+
+
+def file_count(lines: DataFrame, column: str = "file_name") -> int:
+    """Distinct landing files: a one-column scan with map-side de-duplication."""
+    if lines.isStreaming:
+        return MAX_BROADCAST_FILES + 1
+    return lines.select(column).distinct().count()
+
+
 def new_version() -> str:
     """A sortable, unique version id: UTC time to the microsecond plus a random suffix."""
     now = dt.datetime.now(dt.timezone.utc)
