@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the pipeline's queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the pipeline's queries return.
 
 Each constant is a complete query over the input tables registered as views
 under their names (``pos_txn``, ``web_orders``, ``crm_exports``,
