@@ -96,3 +96,31 @@ def test_dedup_transactions_ties(spark):
     ]
     out = {r.transaction_id: r.sale_amount for r in analytics.dedup_transactions(spark.createDataFrame(rows, TXN_DDL)).collect()}
     assert out == {"a": 4.0, "b": 5.0, None: 2.0}
+
+
+def test_approx_daily_customers_within_bounds(spark, tables):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from tillhouse.plans import facts
+    from tillhouse.tables import Inputs
+
+    looked_up = facts.looked_up_rows(Inputs(spark, tables))
+    approx = {r.transaction_date: (r.approx_customers, r.transactions)
+              for r in analytics.approx_daily_active_customers(looked_up).collect()}
+    exact = {
+        r.transaction_date: (r.n, r.rows)
+        for r in looked_up.where(F.col("transaction_date").isNotNull())
+        .groupBy("transaction_date")
+        .agg(F.count_distinct("customer_id").alias("n"), F.count(F.lit(1)).alias("rows"))
+        .collect()
+    }
+    assert approx.keys() == exact.keys()
+    within_5 = 0
+    for day, (n, rows) in exact.items():
+        est, count = approx[day]
+        assert count == rows
+        assert abs(est - n) <= math.ceil(0.10 * n)
+        within_5 += abs(est - n) <= math.ceil(0.05 * n)
+    assert within_5 >= 0.95 * len(exact)

@@ -471,3 +471,31 @@ SELECT product_id, month, sold_quantity, returned_quantity,
        CASE WHEN sold_quantity > 0 THEN ROUND(returned_quantity / sold_quantity, 6) END AS return_rate
 FROM monthly
 """
+
+FACT_ROWS_OF_2024_11_30 = f"{_FACT_CTES} SELECT {_FACT_COLUMNS} FROM fact WHERE transaction_date = DATE '2024-11-30'"
+
+TABLE_ROW_COUNTS = f"""
+{_FACT_CTES}
+SELECT 'stg_pos_transactions' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM pos_txn
+UNION ALL SELECT 'stg_ecommerce_orders', COUNT(*) FROM web_orders
+UNION ALL SELECT 'stg_crm_customers', COUNT(*) FROM crm_exports
+UNION ALL SELECT 'stg_erp_inventory', COUNT(*) FROM erp_stock
+UNION ALL SELECT 'stg_pos_transactions_clean', COUNT(*) FROM clean_pos
+UNION ALL SELECT 'quarantine_pos_transactions', (SELECT COUNT(*) FROM pos_txn) - (SELECT COUNT(*) FROM clean_pos)
+UNION ALL SELECT 'stg_ecommerce_orders_clean', COUNT(*) FROM clean_orders
+UNION ALL SELECT 'quarantine_ecommerce_orders', (SELECT COUNT(*) FROM web_orders) - (SELECT COUNT(*) FROM clean_orders)
+UNION ALL SELECT 'dim_customers', COUNT(*) FROM dim
+UNION ALL SELECT 'dim_product', COUNT(*) FROM (SELECT DISTINCT product_id FROM erp_stock)
+UNION ALL SELECT 'fact_transactions', COUNT(*) FROM fact
+"""
+
+CURRENT_PRODUCT_ATTRIBUTES = f"""
+SELECT product_id, product_name, price AS current_price, {_utc('last_updated', 'latest_update')}
+FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY product_id
+    ORDER BY last_updated DESC NULLS LAST, store_id DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST,
+             price DESC NULLS LAST, product_name DESC NULLS LAST) AS rn
+  FROM erp_stock
+) WHERE rn = 1
+"""
