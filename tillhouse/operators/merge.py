@@ -20,8 +20,3 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     kept_null = kept.where(F.col(key).isNull()).exceptAll(source.where(F.col(key).isNull()))
     return kept.where(F.col(key).isNotNull()).unionByName(kept_null).unionByName(source)
 
-
-def matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Target rows that a merge replaces (their keys appear in the source)."""
-    source_keys = source.select(key).where(F.col(key).isNotNull())
-    return target.join(source_keys, key, "left_semi")

@@ -90,7 +90,7 @@ def customer_lifetime_value(profiles: DataFrame, txns: DataFrame) -> DataFrame:
     per_customer = (
         txns.select("customer_id", signed.alias("_signed"))
         .groupBy("customer_id")
-        .agg(money_sum_decimal("_signed").alias("_net"), F.count(F.lit(1)).alias("_rows"))
+        .agg(money_sum_decimal("_signed").alias("_net"))
     )
     # Pre-aggregating per customer before the join keeps the join one row per
     # customer; each profile row then receives the customer's total.

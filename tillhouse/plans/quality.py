@@ -200,15 +200,6 @@ def blocked_tables(null_counts: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-LATE_BANDS = (
-    ("early", None, 0),
-    ("on_time", 0, 2),
-    ("late", 2, 24),
-    ("day_late", 24, 24 * 7),
-    ("very_late", 24 * 7, None),
-)
-
-
 def late_arrival_report(pos: DataFrame) -> DataFrame:
     """POS rows per event day and delay band between event time and load time."""
     delay_us = F.unix_micros("ingestion_timestamp") - F.unix_micros("timestamp")

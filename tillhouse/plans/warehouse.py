@@ -14,11 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tillhouse import schemas
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.rules import split_by_rules
-from tillhouse import schemas
 from tillhouse.plans import cleanse, dimensions, facts, quality
 from tillhouse.run import Run
 from tillhouse.sources import ingest as ingest_mod
@@ -30,22 +29,7 @@ log = logging.getLogger(__name__)
 AUDIT_TABLE = "data_quality_audit"
 RUN_STEPS_TABLE = "refresh_steps"
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("audit_id", T.StringType()),
-        T.StructField("pipeline_run_id", T.StringType()),
-        T.StructField("check_timestamp", T.TimestampType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("check_category", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("records_total", T.LongType()),
-        T.StructField("records_passed", T.LongType()),
-        T.StructField("records_failed", T.LongType()),
-        T.StructField("error_details", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-    ]
-)
-AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields]
+AUDIT_COLUMNS = [f.name for f in schemas.DATA_QUALITY_AUDIT.fields]
 
 
 # --------------------------------------------------------------- audit
@@ -284,9 +268,6 @@ def reprocess_pos_quarantine(
 
 # ------------------------------------------------------ nightly refresh
 
-STEPS = ("ingest", "cleanse", "dimensions", "fact", "checks")
-
-
 class NightlyRefresh:
     """The scheduled daily run, resumable step by step.
 
