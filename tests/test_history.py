@@ -170,3 +170,24 @@ def test_replay_equals_file_by_file_on_sample_tables(spark, tables):
     want = sorted(map(tuple, _sequential_replay(spark, crm_rows).select(dimensions.DIMENSION_COLUMNS).collect()))
     got = sorted(map(tuple, dimensions.incremental_replay(crm_rows).collect()))
     assert got == want
+
+
+def test_drift_lists_versions_a_late_file_changes(spark):
+    rows = [
+        crm("C1", "Gold", "York", 1, file="f1", loaded=t(1, 12)),
+        crm("C1", "Silver", "York", 10, file="f3", loaded=t(10, 12)),
+        crm("C1", "Bronze", "York", 5, file="f2", loaded=t(11, 12)),  # late file
+        crm("C2", "Gold", "Hull", 1, file="f1", loaded=t(1, 12)),
+    ]
+    crm_rows = spark.createDataFrame(rows, CRM_DDL)
+    drift = dimensions.dimension_drift(
+        dimensions.build_customer_dimension(crm_rows), dimensions.incremental_replay(crm_rows)
+    )
+    got = sorted((r.customer_id, r.valid_from, r.in_full, r.in_incremental, r.differs) for r in drift.collect())
+    assert got == [
+        ("C1", t(1), True, True, True),  # ends at day 5 in the full history, day 10 in the replay
+        ("C1", t(5), True, False, False),
+    ]
+    same = dimensions.dimension_drift(dimensions.build_customer_dimension(crm_rows),
+                                      dimensions.build_customer_dimension(crm_rows))
+    assert same.count() == 0

@@ -100,4 +100,15 @@ def test_nightly_refresh_resumes_after_a_failure(spark, scratch, tables, monkeyp
     assert store.read(ingest.POS_STAGING).count() == staged  # nothing ingested twice
     fact = store.read(facts.FACT_TABLE).where(F.col("transaction_id").isNotNull())
     assert fact.groupBy("transaction_id").count().where("count > 1").count() == 0
-    assert fact.count() > 0
+    # A first nightly run builds the same fact as a full build over the given
+    # staging rows plus the landing files it ingested.
+    def with_ingested(base, name):
+        return base.unionByName(store.read(name), allowMissingColumns=True).select(base.columns)
+
+    pos = with_ingested(inputs.pos_txn, ingest.POS_STAGING)
+    crm = with_ingested(inputs.crm_exports, ingest.CRM_STAGING)
+    orders_clean, pos_clean = facts.clean_sources(inputs, Run(), pos=pos)
+    full = facts.to_fact(facts.point_in_time_lookup(
+        facts.dedup_latest(facts.unify(orders_clean, pos_clean)), dimensions.build_customer_dimension(crm)
+    )).where(F.col("transaction_id").isNotNull())
+    assert rows(fact) == rows(full)

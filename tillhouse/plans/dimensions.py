@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import greatest_first
+from tillhouse.functions.columns import greatest_first, null_safe_differs
 from tillhouse.operators import history
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.run import Run
@@ -153,6 +153,34 @@ def tier_transitions(dimension: DataFrame) -> DataFrame:
     )
 
 
+def dimension_drift(full: DataFrame, incremental: DataFrame) -> DataFrame:
+    """Versions on which a full rebuild and an incrementally maintained dimension disagree.
+
+    One row per (customer_id, valid_from) present in only one of them, or in
+    both with different tracked values or end of validity: ``in_full``,
+    ``in_incremental`` and ``differs``. A full outer join on the version key,
+    which is unique, so no key is hot.
+    """
+    compared = ("valid_to", *TRACKED)
+    f = full.select("customer_id", "valid_from", *[F.col(c).alias(f"_f_{c}") for c in compared],
+                    F.lit(True).alias("_in_f"))
+    i = incremental.select("customer_id", "valid_from", *[F.col(c).alias(f"_i_{c}") for c in compared],
+                           F.lit(True).alias("_in_i"))
+    joined = f.join(i, ["customer_id", "valid_from"], "full_outer")
+    in_full = F.coalesce(F.col("_in_f"), F.lit(False))
+    in_incremental = F.coalesce(F.col("_in_i"), F.lit(False))
+    differs = in_full & in_incremental & null_safe_differs(
+        [F.col(f"_f_{c}") for c in compared], [F.col(f"_i_{c}") for c in compared]
+    )
+    return joined.select(
+        "customer_id",
+        "valid_from",
+        in_full.alias("in_full"),
+        in_incremental.alias("in_incremental"),
+        differs.alias("differs"),
+    ).where(~F.col("in_full") | ~F.col("in_incremental") | F.col("differs"))
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -216,3 +244,9 @@ def run_tier_transitions(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_current_stock_levels(spark: SparkSession, tables: str) -> DataFrame:
     return current_stock_levels(Inputs(spark, tables).erp_stock)
+
+
+def run_customer_dimension_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare the full history with the file-by-file replay of the same CRM rows."""
+    crm = Inputs(spark, tables).crm_exports
+    return dimension_drift(build_customer_dimension(crm), incremental_replay(crm))
