@@ -16,6 +16,8 @@ def as_of_lookup(
     version_key: str = "customer_id",
     take: Sequence[str] = ("customer_sk",),
     default: dict | None = None,
+    hot: Sequence[str] = (),
+    salts: int = 64,
 ) -> DataFrame:
     """Attach to each fact the version valid at its time, or ``default`` values.
 
@@ -27,7 +29,8 @@ def as_of_lookup(
     condition: a hash or sort-merge join, never a nested loop. The dimension
     grows with the customer base, so no broadcast is forced; adaptive
     execution broadcasts it when its runtime size is small and splits skewed
-    key partitions (a house account with a large share of sales) otherwise.
+    key partitions otherwise. Keys listed in ``hot`` (see ``frequent_keys``)
+    are salted over ``salts`` tasks explicitly.
     """
     default = default if default is not None else {"customer_sk": -1}
     v = versions.select(
@@ -42,7 +45,22 @@ def as_of_lookup(
         & (t >= F.col("_v_from"))
         & (F.col("_v_to").isNull() | (t < F.col("_v_to")))
     )
-    joined = facts.join(v, cond, "left")
+    if hot:
+        # Salting: facts of hot keys (a house account with a large share of
+        # sales) get a salt from a hash of the row, and the hot keys'
+        # versions are copied once per salt, so the join on (key, salt)
+        # spreads a hot key over ``salts`` tasks. The copies are bounded by
+        # hot keys x versions x salts; other keys keep salt 0.
+        hot_fact = F.coalesce(F.col(fact_key).isin(list(hot)), F.lit(False))
+        row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+        salted = facts.withColumn("_salt", F.when(hot_fact, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        spread = F.when(
+            F.col("_v_key").isin(list(hot)), F.sequence(F.lit(0), F.lit(salts - 1))
+        ).otherwise(F.array(F.lit(0)))
+        v = v.withColumn("_v_salt", F.explode(spread))
+        joined = salted.join(v, cond & (F.col("_salt") == F.col("_v_salt")), "left")
+    else:
+        joined = facts.join(v, cond, "left")
     out = [F.col(c) for c in facts.columns]
     for c in take:
         value = F.col(f"_v_{c}")
@@ -50,3 +68,15 @@ def as_of_lookup(
             value = F.coalesce(value, F.lit(default[c]))
         out.append(value.alias(c))
     return joined.select(*out)
+
+
+def frequent_keys(df: DataFrame, key: str, support: float = 0.01, fraction: float = 0.05, seed: int = 17) -> list:
+    """Keys that may hold at least ``support`` of the rows of ``df``.
+
+    Spark's one-pass frequent-items sketch over a sample of one column: at
+    most ``1 / support`` candidates, never missing a key above the support
+    (extra candidates only take the broadcast path).
+    """
+    sample = df.select(key).sample(fraction=fraction, seed=seed)
+    row = sample.stat.freqItems([key], support).first()
+    return sorted(k for k in (row[0] if row else []) if k is not None)

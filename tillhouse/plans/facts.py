@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import greatest_first, money_sum
-from tillhouse.operators.asof import as_of_lookup
+from tillhouse.operators.asof import as_of_lookup, frequent_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.merge import upsert
 from tillhouse.plans import cleanse, dimensions
@@ -76,9 +76,15 @@ def dedup_latest(unified: DataFrame) -> DataFrame:
     return latest_per_key(unified, ["txn_id"], greatest_first(DEDUP_ORDER)).select(UNIFIED_COLUMNS)
 
 
-def point_in_time_lookup(deduped: DataFrame, dimension: DataFrame) -> DataFrame:
+def point_in_time_lookup(deduped: DataFrame, dimension: DataFrame, hot: list | tuple = ()) -> DataFrame:
     """Each transaction with the key of the customer version valid at its time, or -1."""
-    return as_of_lookup(deduped, dimension, "customer_id", "tx_timestamp")
+    return as_of_lookup(deduped, dimension, "customer_id", "tx_timestamp", hot=hot)
+
+
+def hot_customers(inputs: Inputs) -> list:
+    """Customers that may carry at least 1% of staged sales, from a sample of the staging ids."""
+    ids = inputs.pos_txn.select("customer_id").unionByName(inputs.web_orders.select("customer_id"))
+    return frequent_keys(ids, "customer_id")
 
 
 def to_fact(looked_up: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def unified_rows(inputs: Inputs, run: Run | None = None) -> DataFrame:
 
 def looked_up_rows(inputs: Inputs, dimension: DataFrame | None = None, run: Run | None = None) -> DataFrame:
     dim = dimension if dimension is not None else dimensions.build_customer_dimension(inputs.crm_exports)
-    return point_in_time_lookup(dedup_latest(unified_rows(inputs, run)), dim)
+    return point_in_time_lookup(dedup_latest(unified_rows(inputs, run)), dim, hot_customers(inputs))
 
 
 def build_fact(inputs: Inputs, dimension: DataFrame | None = None, run: Run | None = None) -> DataFrame:
