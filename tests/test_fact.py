@@ -166,3 +166,22 @@ def test_flagship_fact_matches_dimension_keys(spark, tables):
     fact = facts.build_fact(inputs, dim)
     orphans = fact.where(F.col("customer_sk") != -1).join(dim, "customer_sk", "left_anti")
     assert orphans.count() == 0
+
+
+def test_salted_lookup_equals_plain_lookup(spark, dim):
+    rows = [txn(f"h{i}", "C1", V1 + dt.timedelta(hours=i * 7)) for i in range(200)]
+    rows += [txn(f"c{i}", "C9", V2) for i in range(20)] + [txn("n", None, V2), txn("b", "C1", V1 - US)]
+    facts_df = spark.createDataFrame(rows, UNIFIED_DDL)
+    plain = as_of_lookup(facts_df, dim, "customer_id", "tx_timestamp")
+    salted = as_of_lookup(facts_df, dim, "customer_id", "tx_timestamp", hot=["C1", "C7"], salts=8)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert salted.count() == len(rows)
+
+
+def test_frequent_keys_find_a_dominant_customer(spark):
+    from tillhouse.operators.asof import frequent_keys
+
+    # A made-up house account holding a third of the rows.
+    rows = [("HOUSE",)] * 3000 + [(f"C{i}",) for i in range(6000)] + [(None,)] * 50
+    keys = frequent_keys(spark.createDataFrame(rows, "customer_id string"), "customer_id", support=0.05, fraction=0.5)
+    assert "HOUSE" in keys and len(keys) <= 20
