@@ -183,25 +183,27 @@ def stream_fact_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 def merge_latest_arrival(store: Warehouse, batch_rows: DataFrame) -> None:
     """Merge a batch into the stream fact: per transaction id the latest arrival wins.
 
-    Replaying a batch gives the same table. Only the date partitions that gain
-    or lose a row are rewritten.
+    Replaying a batch gives the same table. The old dates of the batch's ids
+    come from a scan of the id column alone (the date is the partition
+    value); only the date partitions that gain or lose a row are then read
+    in full and rewritten.
     """
     if not store.exists(STREAM_FACT_TABLE):
         store.replace(batch_rows.limit(0), STREAM_FACT_TABLE, partition_by="transaction_date")
     current = store.read(STREAM_FACT_TABLE)
-    touched_ids = batch_rows.select("transaction_id").distinct()
-    previous = current.join(touched_ids, current["transaction_id"].eqNullSafe(touched_ids["transaction_id"]),
-                            "left_semi")
-    merged = latest_per_key(previous.unionByName(batch_rows), ["transaction_id"], greatest_first(ARRIVAL_ORDER))
+    touched_ids = batch_rows.select(F.col("transaction_id").alias("_tid")).distinct()
+    same_id = F.col("transaction_id").eqNullSafe(F.col("_tid"))
+    old_dates = current.select("transaction_id", "transaction_date").join(touched_ids, same_id, "left_semi")
     dates = [r[0] for r in batch_rows.select("transaction_date").unionByName(
-        previous.select("transaction_date")).distinct().collect()]  # touched days: bounded by the calendar
-    untouched_in_dates = current.join(touched_ids, current["transaction_id"].eqNullSafe(
-        touched_ids["transaction_id"]), "left_anti")
+        old_dates.select("transaction_date")).distinct().collect()]  # touched days: bounded by the calendar
     date_filter = F.col("transaction_date").isin([d for d in dates if d is not None])
     if any(d is None for d in dates):
         date_filter = date_filter | F.col("transaction_date").isNull()
-    rewritten = untouched_in_dates.where(date_filter).unionByName(merged)
-    store.replace_partitions(rewritten, STREAM_FACT_TABLE, "transaction_date", dates,
+    in_dates = current.where(date_filter)
+    previous = in_dates.join(touched_ids, same_id, "left_semi")
+    untouched = in_dates.join(touched_ids, same_id, "left_anti")
+    merged = latest_per_key(previous.unionByName(batch_rows), ["transaction_id"], greatest_first(ARRIVAL_ORDER))
+    store.replace_partitions(untouched.unionByName(merged), STREAM_FACT_TABLE, "transaction_date", dates,
                              sort_within=("customer_sk", "product_id"))
 
 
