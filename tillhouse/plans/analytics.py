@@ -160,6 +160,30 @@ def store_daily_revenue(pos_clean: DataFrame) -> DataFrame:
     )
 
 
+def store_basket_metrics(pos_clean: DataFrame) -> DataFrame:
+    """Per store and day: sales transactions, items sold, average basket value and items per basket.
+
+    One row per transaction id (latest version, as in ``store_daily_revenue``);
+    sales are rows with a non-negative amount, returns are left out. Averages
+    are exact decimal divisions rounded half away from zero.
+    """
+    latest = latest_per_key(pos_clean, ["transaction_id"], greatest_first(STORE_DEDUP_ORDER))
+    sales = latest.where((F.col("amount") >= 0) & ~F.isnan("amount"))
+    per_day = sales.groupBy("store_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("quantity").alias("items"),
+        money_sum_decimal("amount").alias("_value"),
+    )
+    return per_day.select(
+        "store_id",
+        "transaction_date",
+        "baskets",
+        F.col("items").cast("bigint").alias("items"),
+        F.round(F.col("_value") / F.col("baskets"), 2).cast("double").alias("avg_basket_value"),
+        F.round(F.col("items").cast("decimal(20,0)") / F.col("baskets"), 4).cast("double").alias("avg_items_per_basket"),
+    )
+
+
 def approx_daily_active_customers(looked_up: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buying customers per day (HyperLogLog++), with exact row counts."""
     return (
@@ -256,3 +280,7 @@ def run_approx_daily_active_customers(spark: SparkSession, tables: str) -> DataF
 
 def run_product_return_rates(spark: SparkSession, tables: str) -> DataFrame:
     return product_return_rates(_fact_and_dimension(spark, tables)[0])
+
+
+def run_store_basket_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    return store_basket_metrics(cleanse.cleanse_pos(Inputs(spark, tables).pos_txn, Run()))

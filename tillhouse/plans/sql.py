@@ -499,3 +499,27 @@ FROM (
   FROM erp_stock
 ) WHERE rn = 1
 """
+
+STORE_DAY_BASKETS = f"""
+WITH {_CLEAN_POS}, latest AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY transaction_id
+      ORDER BY ingestion_timestamp DESC NULLS LAST, "timestamp" DESC NULLS LAST, amount DESC NULLS LAST,
+               quantity DESC NULLS LAST, unit_price DESC NULLS LAST, customer_id DESC NULLS LAST,
+               product_id DESC NULLS LAST, transaction_date DESC NULLS LAST) AS rn
+    FROM clean_pos
+  ) WHERE rn = 1 AND amount >= 0 AND NOT {_nan('amount')}
+), per_day AS (
+  SELECT store_id, transaction_date, COUNT(*) AS baskets, SUM(quantity) AS items,
+         SUM(CAST(amount AS DECIMAL(18,2))) AS value
+  FROM latest GROUP BY store_id, transaction_date
+)
+-- Half-away-from-zero rounding of non-negative quotients in integer arithmetic
+-- (DuckDB divides decimals in floating point).
+SELECT store_id, transaction_date, CAST(baskets AS BIGINT) AS baskets, CAST(items AS BIGINT) AS items,
+       CAST(((2 * CAST(value * 100 AS HUGEINT) + baskets) // (2 * baskets)) / 100.0 AS DOUBLE) AS avg_basket_value,
+       CAST(((2 * CAST(items AS HUGEINT) * 10000 + baskets) // (2 * baskets)) / 10000.0 AS DOUBLE)
+         AS avg_items_per_basket
+FROM per_day
+"""
