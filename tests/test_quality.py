@@ -28,6 +28,7 @@ def fact(tid, sk=1, amount=1.0, created=T):
 
 @pytest.fixture()
 def corrupted(spark):
+    # Deliberately corrupted fact and dimension rows, made up for the test.
     f = spark.createDataFrame(
         [
             fact("dup3"), fact("dup3"), fact("dup3"), fact("dup2"), fact("dup2"), fact("ok"),
