@@ -44,12 +44,19 @@ WITH monthly AS (
   GROUP BY 1
 ), with_previous AS (
   SELECT month, total, LAG(total) OVER (ORDER BY month) AS previous FROM monthly
+), growth AS (
+  -- Growth in hundredths of a percent, rounded half away from zero in integer
+  -- arithmetic on cents (DuckDB divides decimals in floating point).
+  SELECT month, total, CAST(previous * 100 AS HUGEINT) AS den,
+         (CAST(total * 100 AS HUGEINT) - CAST(previous * 100 AS HUGEINT)) * 10000 AS num
+  FROM with_previous
 )
 SELECT month,
        CAST(total AS DOUBLE) AS total_sale_amount,
-       CAST(ROUND(CAST((total - previous) * 100 AS DECIMAL(38, 10)) / NULLIF(previous, 0), 2) AS DOUBLE)
+       CAST(CASE WHEN den IS NOT NULL AND den <> 0
+                 THEN sign(num) * sign(den) * ((2 * abs(num) + abs(den)) // (2 * abs(den))) / 100.0 END AS DOUBLE)
          AS mom_percentage_growth
-FROM with_previous
+FROM growth
 ORDER BY month
 """
 
