@@ -148,16 +148,31 @@ def test_evolve_schema_adds_columns_in_file_order(spark):
     ]
 
 
+def order_message(order_id):
+    # A web order message made up for the test.
+    return json.dumps({
+        "order_id": order_id, "customer_id": "C1", "product_id": "P1", "order_date": "2024-06-01", "quantity": 1,
+        "unit_price": "3.50", "store_id": "ONLINE", "total_amount": 3.5, "payment_type": "CARD",
+        "timestamp": "2024-06-01T09:00:00Z",
+    })
+
+
 def test_ingest_is_rerun_safe(spark, scratch):
     store = Warehouse(spark, f"{scratch}/ingest-{new_version()}")
-    json_text = lines(spark, [message(), message(transaction_id="T2")], "pos/day1.json")
+    json_text = lines(spark, [message(), message(transaction_id="T2")], "pos/day1.json").unionByName(
+        lines(spark, [order_message("O1"), "{broken", ""], "ecommerce/day1.json")
+    ).unionByName(lines(spark, [order_message("O9")], "ecommerce/day1.txt"))
     csv_text = spark.createDataFrame(
         crm_file("crm/a.csv", "customer_id,updated_at", ["C1,2024-01-01T00:00:00Z"]) + [("notes/readme.txt", 1, "x")],
         CSV_DDL,
     )
     first = {r.target_table: tuple(r)[1:] for r in ingest(store, json_text, csv_text, Run()).collect()}
-    assert first == {"stg_pos_transactions": (1, 0, 2), "stg_crm_customers": (1, 0, 1)}
+    assert first == {
+        "stg_pos_transactions": (1, 0, 2), "stg_ecommerce_orders": (1, 0, 1), "stg_crm_customers": (1, 0, 1),
+    }
     assert store.read("stg_pos_transactions").count() == 2
+    orders = store.read("stg_ecommerce_orders").collect()
+    assert [(r.order_id, r.unit_price, r.source_file) for r in orders] == [("O1", 3.5, "ecommerce/day1.json")]
     ingest(store, json_text, csv_text, Run())
     assert store.read("stg_pos_transactions").count() == 2
     assert store.read("stg_crm_customers").count() == 1
