@@ -112,3 +112,23 @@ def test_nightly_refresh_resumes_after_a_failure(spark, scratch, tables, monkeyp
         facts.dedup_latest(facts.unify(orders_clean, pos_clean)), dimensions.build_customer_dimension(crm)
     )).where(F.col("transaction_id").isNotNull())
     assert rows(fact) == rows(full)
+
+
+def test_nightly_products_keep_the_newest_price(spark, scratch):
+    erp_ddl = ("product_id string, store_id string, product_name string, quantity bigint, price double, "
+               "last_updated timestamp, source_file string, ingestion_timestamp timestamp")
+    store = Warehouse(spark, f"{scratch}/products-{new_version()}")
+    first = Run(ts=dt.datetime(2024, 6, 2))
+    # Snapshot rows made up for the test.
+    newer = spark.createDataFrame([("P1", "S1", "Tea", 5, 2.0, dt.datetime(2024, 6, 1), "erp/b.csv", dt.datetime(2024, 6, 1, 12))], erp_ddl)
+    older = spark.createDataFrame([("P1", "S1", "Tea", 5, 1.0, dt.datetime(2024, 5, 1), "erp/a.csv", dt.datetime(2024, 6, 3, 12))], erp_ddl)
+
+    class OnlyErp:
+        def __init__(self, erp):
+            self.erp_stock = erp
+
+    store.replace(dimensions.scd1_products(newer, first), dimensions.PRODUCT_DIMENSION)
+    later = warehouse.NightlyRefresh(store, OnlyErp(older), Run(ts=dt.datetime(2024, 6, 4)))
+    later._products(None)
+    row = store.read(dimensions.PRODUCT_DIMENSION).first()
+    assert (row.current_price, row.latest_update) == (2.0, dt.datetime(2024, 6, 1))

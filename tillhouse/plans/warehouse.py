@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.merge import upsert
 from tillhouse.operators.rules import split_by_rules
 from tillhouse.plans import cleanse, dimensions, facts, quality
 from tillhouse.run import Run
@@ -356,6 +355,10 @@ class NightlyRefresh:
         )
 
     def _dimensions(self, since) -> None:
+        self._customers(since)
+        self._products(since)
+
+    def _customers(self, since) -> None:
         crm = self.staging(ingest_mod.CRM_STAGING, self.inputs.crm_exports, since)
         batch = dimensions.crm_input(crm)
         if self.store.exists(dimensions.CUSTOMER_DIMENSION):
@@ -364,12 +367,25 @@ class NightlyRefresh:
         else:
             dim = dimensions.build_customer_dimension(crm)
         self.store.replace(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION)
-        erp = self.staging(ingest_mod.ERP_STAGING, self.inputs.erp_stock, since)
-        products = dimensions.scd1_products(erp, self.run)
+
+    def _products(self, since) -> None:
+        erp = self.staging(ingest_mod.ERP_STAGING, self.inputs.erp_stock, since).select(
+            "product_id", "product_name", "price", "last_updated", "store_id", "ingestion_timestamp"
+        )
         if self.store.exists(dimensions.PRODUCT_DIMENSION):
-            previous = self.store.read(dimensions.PRODUCT_DIMENSION)
-            products = upsert(previous, products, "product_id")
-        self.store.replace(products, dimensions.PRODUCT_DIMENSION)
+            # The stored row competes with the new rows under the same
+            # latest-row rule, so a late-loaded older snapshot cannot
+            # overwrite a newer price (stored rows lose ties).
+            previous = self.store.read(dimensions.PRODUCT_DIMENSION).select(
+                "product_id",
+                "product_name",
+                F.col("current_price").alias("price"),
+                F.col("latest_update").alias("last_updated"),
+                F.lit(None).cast("string").alias("store_id"),
+                F.lit(None).cast("timestamp").alias("ingestion_timestamp"),
+            )
+            erp = erp.unionByName(previous)
+        self.store.replace(dimensions.scd1_products(erp, self.run), dimensions.PRODUCT_DIMENSION)
 
     def _fact(self) -> None:
         run_ts = self.run.ts_col()
