@@ -329,7 +329,7 @@ class NightlyRefresh:
             ("cleanse", lambda: self._cleanse(since)),
             ("dimensions", lambda: self._dimensions(since)),
             ("fact", lambda: self._fact()),
-            ("checks", lambda: self._checks()),
+            ("checks", lambda: self._validate()),
         ]
         for step, action in steps:
             if step in done:
@@ -399,7 +399,7 @@ class NightlyRefresh:
         else:
             facts.write_fact(self.store, new_facts)
 
-    def _checks(self) -> None:
+    def _validate(self) -> None:
         fact = self.store.read(facts.FACT_TABLE)
         dim = self.store.read(dimensions.CUSTOMER_DIMENSION)
         report = quality.check_report(fact, dim)
