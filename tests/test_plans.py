@@ -69,3 +69,15 @@ def test_recent_transactions_prune_date_partitions(spark, scratch, tables):
     text = plan(recent)
     assert "PartitionFilters: [isnotnull(transaction_date" in text
     assert recent.count() > 0
+
+
+def test_large_dimension_join_is_salted_on_hot_customers(spark, tables):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # plan as if the dimension were too large to broadcast
+    try:
+        text = plan(facts.build_fact(Inputs(spark, tables)))
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin [customer_id" in text and "_salt" in text
+    assert not any(node in text for node in NESTED)
