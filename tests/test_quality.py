@@ -86,3 +86,12 @@ def test_declared_nulls_block_writes(spark, corrupted):
     f, d = corrupted
     counts = quality.declared_null_counts(d, f)
     assert quality.blocked_tables(counts) == ["fact_transactions"]
+
+
+def test_late_arrival_bands_at_their_bounds(spark):
+    ddl = "timestamp timestamp, ingestion_timestamp timestamp"
+    base = dt.datetime(2024, 3, 1, 12)
+    hours = [-0.001, 0, 1.999, 2, 23.999, 24, 7 * 24 - 0.001, 7 * 24]
+    rows = [(base, base + dt.timedelta(hours=h)) for h in hours] + [(None, base)]
+    out = {r.band: r.rows for r in quality.late_arrival_report(spark.createDataFrame(rows, ddl)).collect()}
+    assert out == {"early": 1, "on_time": 2, "late": 2, "day_late": 2, "very_late": 1}
