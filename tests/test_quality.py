@@ -95,3 +95,19 @@ def test_late_arrival_bands_at_their_bounds(spark):
     rows = [(base, base + dt.timedelta(hours=h)) for h in hours] + [(None, base)]
     out = {r.band: r.rows for r in quality.late_arrival_report(spark.createDataFrame(rows, ddl)).collect()}
     assert out == {"early": 1, "on_time": 2, "late": 2, "day_late": 2, "very_late": 1}
+
+
+def test_quality_rates_against_thresholds(spark):
+    from types import SimpleNamespace
+
+    from tests.test_cleanse import ORDER_DDL, POS_DDL, order, pos
+
+    run_ts = dt.datetime(2024, 3, 1, 11)  # one hour after the rows' load time
+    good_pos = [pos(f"t{i}") for i in range(199)] + [pos("bad", cust=None)]  # 0.5% quarantined
+    orders = [order("o1"), order("o1"), order("o2"), order("o3")]  # one repeated id among clean rows
+    tables = SimpleNamespace(pos_txn=spark.createDataFrame(good_pos, POS_DDL),
+                             web_orders=spark.createDataFrame(orders, ORDER_DDL))
+    out = {r.source: r for r in quality.quality_rates(tables, run_ts).collect()}
+    assert out["POS"].quarantine_rate == pytest.approx(0.005) and out["POS"].duplicate_rate == 0
+    assert out["POS"].freshness_hours == pytest.approx(1.0) and out["POS"].breach is False
+    assert out["ECOMMERCE"].duplicate_rate == pytest.approx(0.25) and out["ECOMMERCE"].breach is True
