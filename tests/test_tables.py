@@ -39,3 +39,24 @@ def test_append_all_commits_together(spark, scratch):
     assert sorted(r.x for r in store.read("a").collect()) == [1, 2, 3]
     assert store.read("b").count() == 1
     assert not store.exists("missing")
+
+
+def test_spread_only_widens_small_inputs(spark):
+    from tillhouse.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide).rdd.getNumPartitions() == cores * 2
+
+
+def test_per_file_tables_broadcast_within_the_file_bound(spark):
+    from tillhouse.tables import MAX_BROADCAST_FILES, file_count, per_file
+
+    lines = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "file_name string, line_no bigint")
+    assert file_count(lines) == 2
+    table = lines.groupBy("file_name").count()
+    joined = lines.join(per_file(table, 2), "file_name")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert per_file(table, MAX_BROADCAST_FILES + 1) is table
