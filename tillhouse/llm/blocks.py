@@ -59,7 +59,7 @@ def into_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def key_rows(block: int, keys: np.ndarray, ranks: np.ndarray | None, n_buckets: int, spread: np.ndarray | None = None) -> pa.Table:
-    """Distinct keys of a block, dealt into buckets; ``ranks`` are the places of their first owners.
+    """Keys of a block, dealt into buckets; ``ranks`` tell whose they are, such as the smallest doc_id.
 
     ``spread`` is a second hash of what the keys stand for. The buckets follow it,
     so that the more buckets a larger corpus has, the more bits tell keys apart.
@@ -85,7 +85,7 @@ def in_buckets(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarr
 
 
 def ask(keys: DataFrame, dtype: type) -> DataFrame:
-    """For every key that a block sent: 1 if another block sent it too, plus 2 if one of lower rank did."""
+    """For every key that was sent: 1 if it was sent again, plus 2 if with a lower rank, plus 4 if with any other rank."""
 
     def answer(rows: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_buffer(), dtype) for x in rows["keys"]]
@@ -97,7 +97,8 @@ def ask(keys: DataFrame, dtype: type) -> DataFrame:
         found = np.repeat(sizes > 1, sizes).astype(np.uint8)
         if rows["ranks"].null_count == 0:
             ranks = np.concatenate([pa.ipc.open_stream(x.as_buffer()).read_all()["rank"].to_numpy() for x in rows["ranks"]])[order]
-            found += 2 * (ranks > np.repeat(np.minimum.reduceat(ranks, starts), sizes)).astype(np.uint8)
+            least, most = np.minimum.reduceat(ranks, starts), np.maximum.reduceat(ranks, starts)
+            found += 2 * (ranks > np.repeat(least, sizes)).astype(np.uint8) + 4 * np.repeat(least < most, sizes).astype(np.uint8)
         back = np.empty(len(found), np.uint8)
         back[order] = found
         pieces = np.split(back, np.cumsum([len(x) for x in sent])[:-1])

@@ -109,7 +109,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, bl
 
     def finish(block: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         words, data, offsets, windows, first, own, (_, spread) = candidates(docs, found)
-        late = B.answers(found.filter(pc.equal(found["step"], 2)), spread, n_buckets) >= 2
+        late = (B.answers(found.filter(pc.equal(found["step"], 2)), spread, n_buckets) & 2) > 0
         repeated = late[own]
         repeated |= first[own] != np.arange(len(own))
         change = np.zeros(len(words.doc) + 1, np.int64)

@@ -38,7 +38,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+#: A random-looking number for each byte, so that hashes of texts don't depend on the bytes' order.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
@@ -48,12 +49,20 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+class SequenceHashes:
+    """64-bit hashes of values[start:end] from sums of prefixes; equal sequences hash alike wherever they stand."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(_STEP, len(values)), out=self.sums[1:])
+        self.shifts = _powers(_INVERSE, len(values) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.shifts[starts] + (ends - starts).astype(np.uint64))
+
+
 def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of values[start:end] for each pair; equal sequences hash alike wherever they stand."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_STEP, len(values)), out=sums[1:])
-    shifts = _powers(_INVERSE, len(values) + 1)
-    return mix((sums[ends] - sums[starts]) * shifts[starts] + (ends - starts).astype(np.uint64))
+    return SequenceHashes(values)(starts, ends)
 
 
 @dataclass
@@ -86,7 +95,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, f
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(start, end, doc, sequence_hashes(_BYTE_VALUES[data], start, end), first)
+    return Words(start, end, doc, sequence_hashes(BYTE_VALUES[data], start, end), first)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
