@@ -7,8 +7,8 @@ suffixes can have an equal anywhere; only these are exchanged.
 1. Anchors: of the 16-byte strings in each 50-byte window the one with the least
    hash, so equal windows have their anchor at the same place. A window holds 33
    bytes around or after its anchor; anchors for which neither recurs are done.
-2. Where the whole surroundings of an anchor, up to 84 bytes, stand in an earlier
-   document, all of them go. Where all surroundings are alike, nothing is open.
+2. Where all windows of an anchor together, up to 84 bytes, stand in an earlier
+   document, all of them go. Where they are alike wherever it recurs, nothing is open.
 3. The windows of the remaining anchors, at the edges of repeated passages, are
    sorted in each block. The front-coded runs are exchanged by range and merged
    with a loser tree; a window equal to one of an earlier document goes.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import blocks as B
 from tillhouse.llm.suffix_runs import common_prefixes, front_coded, merge, sort_rows
-from tillhouse.llm.words import BYTE_VALUES, SequenceHashes, mix, text_bytes
+from tillhouse.llm.words import BYTE_VALUES, SequenceHashes, doc_slices, mix, text_bytes
 
 LENGTH = 50
 GRAM = 16
@@ -37,7 +37,6 @@ GRAM = 16
 PLACES = LENGTH - GRAM + 1
 HALF = PLACES // 2
 LAST = np.iinfo(np.int64).max
-SLICE = 1 << 20
 SPLITTERS_FROM = 2_000
 
 
@@ -52,7 +51,8 @@ def sliding(values: np.ndarray, size: int, best) -> np.ndarray:
 
 @dataclass
 class Anchors:
-    """Places in a block's bytes, with the document and hashes of what surrounds each (0 where cut off)."""
+    """Places in a block's bytes, with their document, the bounds of the windows that each is the anchor of,
+    and hashes: of the bytes around and after it (0 where the document ends), and of all its windows together."""
 
     at: np.ndarray
     doc: np.ndarray
@@ -67,28 +67,31 @@ class Anchors:
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray) -> Anchors:
-    found, first = [], 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE, "right")) - 1)
+    found = []
+    for first, last in doc_slices(offsets):
         begin, end = offsets[first], offsets[last]
-        if end - begin >= LENGTH:
-            hashes = SequenceHashes(BYTE_VALUES[data[begin:end]])
-            at = np.arange(end - begin - GRAM + 1)
-            grams = hashes(at, at + GRAM) | np.uint64(1)
-            least = sliding(grams, PLACES, np.minimum)
-            for edge in offsets[first + 1 : last] - begin:
-                # Windows over the edge of a document are none.
-                least[max(0, edge - LENGTH + 1) : edge] = 0
-            most = sliding(np.pad(least, PLACES - 1), PLACES, np.maximum)
-            at = np.flatnonzero(grams == most[: len(grams)])
-            doc = np.searchsorted(offsets, at + begin, "right") - 1
-            start, stop = offsets[doc] - begin, offsets[doc + 1] - begin
-            low, high = np.maximum(at - PLACES + 1, start), np.minimum(at + LENGTH, stop)
-            around = np.where((at - HALF >= start) & (at + GRAM <= stop), hashes(np.maximum(at - HALF, 0), at + GRAM), 0)
-            after = np.where(at + LENGTH - HALF + 1 <= stop, hashes(at, np.minimum(at + LENGTH - HALF + 1, end - begin)), 0)
-            whole = mix(hashes(low, high) + (at - low).astype(np.uint64))
-            found.append(Anchors(at + begin, doc, low + begin, high + begin, around, after, whole))
-        first = last
+        if end - begin < LENGTH:
+            continue
+        hashes = SequenceHashes(BYTE_VALUES[data[begin:end]])
+        grams = (hashes.sums[GRAM:] - hashes.sums[:-GRAM]) * hashes.shifts[: end - begin - GRAM + 1] | np.uint64(1)
+        least = sliding(grams, PLACES, np.minimum)
+        for edge in offsets[first + 1 : last] - begin:
+            # Windows over the edge of a document are none.
+            least[max(0, edge - LENGTH + 1) : edge] = 0
+        most = sliding(np.pad(least, PLACES - 1), PLACES, np.maximum)
+        at = np.flatnonzero(grams == most[: len(grams)])
+        doc = np.searchsorted(offsets, at + begin, "right") - 1
+        start, stop = offsets[doc] - begin, offsets[doc + 1] - begin
+        # Windows with one anchor follow each other, in the order of the anchors; equal neighbours share theirs.
+        runs = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        ends = np.r_[runs[1:], len(least)][least[runs] > 0]
+        runs = runs[least[runs] > 0]
+        run = np.cumsum(np.r_[False, (grams[at][1:] != grams[at][:-1]) | (doc[1:] != doc[:-1])]) if len(at) else at
+        low, high = np.maximum(at - PLACES + 1, runs[run]), np.minimum(at + 1, ends[run]) - 1 + LENGTH
+        around = np.where(at - HALF >= start, hashes(np.maximum(at - HALF, 0), at + GRAM), 0)
+        after = np.where(at + LENGTH - HALF + 1 <= stop, hashes(at, np.minimum(at + LENGTH - HALF + 1, end - begin)), 0)
+        whole = mix(hashes(low, high) + (at - low).astype(np.uint64))
+        found.append(Anchors(at + begin, doc, low + begin, high + begin, around, after, whole))
     if not found:
         none = np.zeros(0, np.int64)
         return Anchors(none, none, none, none, *[none.astype(np.uint64)] * 3)
@@ -120,7 +123,7 @@ def settle(anchors: Anchors, found: pa.Table, ids: np.ndarray, n_buckets: int) -
     """Bounds of surroundings that go as a whole, and starts of the windows still to compare."""
     keys, _ = questions(anchors, ids)
     around, after, whole = np.split(B.answers(found, keys, n_buckets), 3)
-    gone = (whole & 2 > 0) & (anchors.high - anchors.low >= LENGTH)
+    gone = whole & 2 > 0
     windows = []
     for mixed, nearest, farthest in (((after & 4 > 0) & (anchors.after > 0), 0, HALF - 1), ((around & 4 > 0) & (anchors.around > 0), HALF, PLACES - 1)):
         own = np.flatnonzero(mixed & ~gone)

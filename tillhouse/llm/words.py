@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+#: Small enough for the arrays of a slice to stay in a core's cache.
+SLICE_BYTES = 256 << 10
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: A-Z to a-z; all other bytes stay.
@@ -65,6 +66,15 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return SequenceHashes(values)(starts, ends)
 
 
+def doc_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of whole documents of about ``limit`` bytes."""
+    at, count = 0, len(offsets) - 1
+    while at < count:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
+        yield at, to
+        at = to
+
+
 @dataclass
 class Words:
     """Words of a run of documents: byte bounds, document index, hash, and first word of each document."""
@@ -95,7 +105,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, f
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(start, end, doc, sequence_hashes(BYTE_VALUES[data], start, end), first)
+    hashes = np.empty(len(start), np.uint64)
+    for a, b in doc_slices(offsets):
+        low, own = offsets[a], slice(first[a], first[b])
+        hashes[own] = sequence_hashes(BYTE_VALUES[data[low : offsets[b]]], start[own] - low, end[own] - low)
+    return Words(start, end, doc, hashes, first)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +128,5 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole documents of about ``limit`` bytes: index of the first, bytes, offsets."""
     data, offsets = text_bytes(texts)
-    at, count = 0, len(offsets) - 1
-    while at < count:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
-        yield at, data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
-        at = to
+    for a, b in doc_slices(offsets, limit):
+        yield a, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
