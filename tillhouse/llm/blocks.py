@@ -104,7 +104,8 @@ def ask(keys: DataFrame, dtype: type) -> DataFrame:
         pieces = np.split(back, np.cumsum([len(x) for x in sent])[:-1])
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "found": pa.array([pack(pa.table({"found": x})) for x in pieces], pa.binary())})
 
-    return keys.groupBy("bucket").applyInArrow(answer, "block int, bucket int, found binary")
+    # Dealt by block here, so that Spark reuses the answers instead of finding them again for each step.
+    return keys.groupBy("bucket").applyInArrow(answer, "block int, bucket int, found binary").repartition("block")
 
 
 def answers(rows: pa.Table, hashes: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -97,13 +97,19 @@ def grown_nodes(members: DataFrame) -> DataFrame:
         large = nodes.where(F.col("size") > NODE)
         if depth == DEPTH - 1 or large.isEmpty():
             return nodes if done is None else done.unionByName(nodes)
-        place = F.pmod(F.xxhash64("node", "branch"), F.lit(MINIMA)).cast("int")
-        value = F.substring("sketch", 2 * place + 1, F.lit(2))
-        children = large.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES)))).withColumn("child", F.xxhash64("node", "branch", value))
-        families = children.groupBy("node", "child").agg((F.count("*") / F.first("size")).alias("share")).groupBy("node").agg((F.max("share") > 0.5).alias("family"))
+        first = large.groupBy("node", token(F.lit(0)).alias("token")).agg((F.count("*") / F.first("size")).alias("share"))
+        families = first.groupBy("node").agg((F.max("share") > 0.5).alias("family"))
         small = nodes.where(F.col("size") <= NODE).unionByName(large.join(families.where("family"), "node", "left_semi"))
         done = small if done is None else done.unionByName(small)
-        nodes = children.join(families.where("not family"), "node", "left_semi").select("id", "sketch", F.col("child").alias("node"))
+        scattered = large.join(families.where("not family"), "node", "left_semi")
+        children = scattered.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
+        nodes = children.select("id", "sketch", F.xxhash64("node", "branch", token(F.col("branch"))).alias("node"))
+
+
+def token(branch):
+    """The minwise token that a node chooses for one of its branches."""
+    place = F.pmod(F.xxhash64("node", branch), F.lit(MINIMA)).cast("int")
+    return F.substring("sketch", 2 * place + 1, F.lit(2))
 
 
 def in_tiles(rows: DataFrame, group: str, n_buckets: int) -> DataFrame:
