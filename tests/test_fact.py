@@ -109,8 +109,7 @@ def test_partitioned_write_reads_back_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     assert set(store.partitions(facts.FACT_TABLE)) == {"2024-05-01", "2024-05-02", "__HIVE_DEFAULT_PARTITION__"}
     # Inside a partition rows are ordered by customer key, then product.
-    day1 = store.partition_dirs(facts.FACT_TABLE)["2024-05-01"]
-    keys = [r.customer_sk for r in spark.read.parquet(day1).collect()]
+    keys = [r.customer_sk for r in back.where("transaction_date = '2024-05-01'").collect()]
     assert keys == sorted(keys)
 
 

@@ -1,62 +1,54 @@
-"""The versioned table store: replace, partitions, appends, nothing deleted."""
+"""The table store: what each writer gets back, also when several write at once."""
 
 from __future__ import annotations
 
-import os
+from concurrent.futures import ThreadPoolExecutor
 
 from tillhouse.tables import Warehouse, new_version
 
 
-def _files(root):
-    out = set()
-    for folder, _, names in os.walk(root):
-        out.update(os.path.join(folder, n) for n in names)
-    return out
+def _store(spark, scratch):
+    return Warehouse(spark, f"{scratch}/store-{new_version()}")
 
 
-def test_replace_keeps_old_files_and_reads_newest(spark, scratch):
-    store = Warehouse(spark, f"{scratch}/store-{new_version()}")
-    store.replace(spark.createDataFrame([(1,), (2,)], "x int"), "t")
-    before = _files(store.root)
+def test_replace_returns_its_own_rows(spark, scratch):
+    store = _store(spark, scratch)
+    first = store.replace(spark.createDataFrame([(1,), (2,)], "x int"), "t")
     store.replace(spark.createDataFrame([(3,)], "x int"), "t")
     assert [r.x for r in store.read("t").collect()] == [3]
-    assert before <= _files(store.root)
-
-
-def test_partition_replacement_and_removal(spark, scratch):
-    store = Warehouse(spark, f"{scratch}/store-{new_version()}")
-    store.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "x int, p string"), "t", partition_by="p")
-    store.replace_partitions(spark.createDataFrame([(4, "a")], "x int, p string"), "t", "p", ["a", "b"])
-    assert sorted((r.x, r.p) for r in store.read("t").collect() if r.p) == [(4, "a")]
-    assert store.partitions("t") == ["__HIVE_DEFAULT_PARTITION__", "a"]
-
-
-def test_append_all_commits_together(spark, scratch):
-    store = Warehouse(spark, f"{scratch}/store-{new_version()}")
-    store.append_all([(spark.createDataFrame([(1,)], "x int"), "a"), (spark.createDataFrame([(2,)], "x int"), "a"),
-                      (spark.createDataFrame([("f",)], "f string"), "b")])
-    store.append(spark.createDataFrame([(3,)], "x int"), "a")
-    assert sorted(r.x for r in store.read("a").collect()) == [1, 2, 3]
-    assert store.read("b").count() == 1
+    assert sorted(r.x for r in first.collect()) == [1, 2]
     assert not store.exists("missing")
 
 
-def test_spread_only_widens_small_inputs(spark):
-    from tillhouse.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-
-
-def test_per_file_tables_broadcast_within_the_file_bound(spark):
-    from tillhouse.tables import MAX_BROADCAST_FILES, file_count, per_file
-
-    lines = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "file_name string, line_no bigint")
-    assert file_count(lines) == 2
-    table = lines.groupBy("file_name").count()
-    joined = lines.join(per_file(table, 2), "file_name")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert per_file(table, MAX_BROADCAST_FILES + 1) is table
+def test_replace_partitions_drops_emptied_values(spark, scratch):
+    store = _store(spark, scratch)
+    store.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "x int, p string"), "t", partition_by="p")
+    store.replace_partitions(spark.createDataFrame([(4, "a"), (5, "c")], "x int, p string"), "t", "p", ["a", "b", "c"])
+    assert sorted((r.x, r.p) for r in store.read("t").collect()) == [(3, None), (4, "a"), (5, "c")]
+    store.replace_partitions(spark.createDataFrame([(6, None)], "x int, p string"), "t", "p", [None])
+    assert sorted((r.x, r.p) for r in store.read("t").collect()) == [(4, "a"), (5, "c"), (6, None)]
+
+
+def test_appending_a_load_again_replaces_it_and_new_columns_arrive(spark, scratch):
+    store = _store(spark, scratch)
+    store.append(spark.createDataFrame([(1,)], "x int"), "t", load="one")
+    store.append(spark.createDataFrame([(1,)], "x int"), "t", load="one")
+    added = store.append(spark.createDataFrame([("new", 2)], "y string, x int"), "t")
+    assert [tuple(r) for r in added.collect()] == [("new", 2)]
+    assert sorted((r.x, r.y) for r in store.read("t").collect()) == [(1, None), (2, "new")]
+
+
+def test_writers_at_once_get_exactly_their_rows(spark, scratch):
+    store = _store(spark, scratch)
+
+    def write(i):
+        rows = spark.range(2000).selectExpr(f"id * 0 + {i} AS x", "id % 5 AS p")
+        table = "same" if i % 2 else f"own_{i}"
+        got = store.replace(rows, table, partition_by="p" if i % 3 else None)
+        store.append(rows.select("x"), "log")
+        return [tuple(r) for r in got.groupBy("x").count().collect()] == [(i, 2000)]
+
+    with ThreadPoolExecutor(6) as pool:
+        assert all(pool.map(write, range(12)))
+    assert store.read("log").count() == 24_000
+    assert store.read("same").count() == 2000

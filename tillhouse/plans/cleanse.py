@@ -135,29 +135,25 @@ def _store(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 def run_cleanse_pos(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the clean POS table (a new version replacing the previous) and return it."""
     store = _store(spark, warehouse)
-    store.replace(cleanse_pos(Inputs(spark, tables).pos_txn, Run()), POS_CLEAN_TABLE)
-    return store.read(POS_CLEAN_TABLE)
+    return store.replace(cleanse_pos(Inputs(spark, tables).pos_txn, Run()), POS_CLEAN_TABLE)
 
 
 def run_quarantine_pos(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the POS quarantine table (replacing the previous) and return it."""
     store = _store(spark, warehouse)
-    store.replace(quarantine_pos(Inputs(spark, tables).pos_txn, Run()), POS_QUARANTINE_TABLE)
-    return store.read(POS_QUARANTINE_TABLE)
+    return store.replace(quarantine_pos(Inputs(spark, tables).pos_txn, Run()), POS_QUARANTINE_TABLE)
 
 
 def run_cleanse_orders(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the clean orders table (replacing the previous) and return it."""
     store = _store(spark, warehouse)
-    store.replace(cleanse_orders(Inputs(spark, tables).web_orders, Run()), ORDERS_CLEAN_TABLE)
-    return store.read(ORDERS_CLEAN_TABLE)
+    return store.replace(cleanse_orders(Inputs(spark, tables).web_orders, Run()), ORDERS_CLEAN_TABLE)
 
 
 def run_quarantine_orders(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the orders quarantine table (replacing the previous) and return it."""
     store = _store(spark, warehouse)
-    store.replace(quarantine_orders(Inputs(spark, tables).web_orders, Run()), ORDERS_QUARANTINE_TABLE)
-    return store.read(ORDERS_QUARANTINE_TABLE)
+    return store.replace(quarantine_orders(Inputs(spark, tables).web_orders, Run()), ORDERS_QUARANTINE_TABLE)
 
 
 def run_quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:

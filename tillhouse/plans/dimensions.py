@@ -189,8 +189,7 @@ def run_build_customer_dimension(
 ) -> DataFrame:
     """Build the full history from all CRM rows and write it as the customer dimension."""
     store = warehouse or Warehouse.default(spark)
-    store.replace(build_customer_dimension(Inputs(spark, tables).crm_exports), CUSTOMER_DIMENSION)
-    return store.read(CUSTOMER_DIMENSION)
+    return store.replace(build_customer_dimension(Inputs(spark, tables).crm_exports), CUSTOMER_DIMENSION)
 
 
 def run_scd2_detect_changes(spark: SparkSession, tables: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -210,8 +209,7 @@ def run_scd2_apply(
     earlier ones, and replace the customer dimension with the result."""
     store = warehouse or Warehouse.default(spark)
     existing, batch = split_at(Inputs(spark, tables).crm_exports, cutoff)
-    store.replace(apply(existing, batch), CUSTOMER_DIMENSION)
-    return store.read(CUSTOMER_DIMENSION)
+    return store.replace(apply(existing, batch), CUSTOMER_DIMENSION)
 
 
 def run_scd2_incremental_replay(spark: SparkSession, tables: str) -> DataFrame:
@@ -226,8 +224,7 @@ def run_surrogate_key(spark: SparkSession, tables: str) -> DataFrame:
 def run_scd1_products(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the product dimension with the latest ERP state."""
     store = warehouse or Warehouse.default(spark)
-    store.replace(scd1_products(Inputs(spark, tables).erp_stock, Run()), PRODUCT_DIMENSION)
-    return store.read(PRODUCT_DIMENSION)
+    return store.replace(scd1_products(Inputs(spark, tables).erp_stock, Run()), PRODUCT_DIMENSION)
 
 
 def run_customer_history(spark: SparkSession, tables: str, customer_id: str = "C000000000") -> DataFrame:

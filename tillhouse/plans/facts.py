@@ -152,7 +152,7 @@ def require_transaction_ids(fact: DataFrame) -> None:
         raise DeclaredSchemaViolation("fact rows without transaction_id; the fact is not written")
 
 
-def write_fact(store: Warehouse, fact: DataFrame) -> str:
+def write_fact(store: Warehouse, fact: DataFrame) -> DataFrame:
     """Replace the fact: one partition per transaction date, rows ordered by
     customer key and product inside each partition."""
     return store.replace(
@@ -256,5 +256,4 @@ def run_daily_sales_summary(spark: SparkSession, tables: str, warehouse: Warehou
     """Refresh the fact and the daily summary table materialized from it."""
     store = warehouse or Warehouse.default(spark)
     fact = run_build_fact(spark, tables, store)
-    store.replace(daily_sales_summary(fact), DAILY_SUMMARY_TABLE)
-    return store.read(DAILY_SUMMARY_TABLE)
+    return store.replace(daily_sales_summary(fact), DAILY_SUMMARY_TABLE)

@@ -155,8 +155,8 @@ def quality_rates(inputs: Inputs, run_ts: dt.datetime, run: Run | None = None) -
         freshness = (F.unix_micros(now) - F.unix_micros("_latest")) / F.lit(3_600_000_000.0)
         return agg.select(
             F.lit(label).alias("source"),
-            (F.col("_quarantined") / F.col("_rows")).alias("quarantine_rate"),
-            ((F.col("_clean") - F.col("_clean_ids")) / F.col("_clean")).alias("duplicate_rate"),
+            F.try_divide("_quarantined", "_rows").alias("quarantine_rate"),
+            F.try_divide(F.col("_clean") - F.col("_clean_ids"), F.col("_clean")).alias("duplicate_rate"),
             freshness.alias("freshness_hours"),
         )
 

@@ -202,9 +202,9 @@ def apply_retention(inputs: Inputs, store: Warehouse, run_ts: dt.datetime, run:
     ]
     rows = []
     for label, table, df, cut in tables:
+        df = store.read(table) if store.exists(table) else df
         total = df.count()
-        store.replace(df.where(F.col("ingestion_timestamp") >= cut), table)
-        kept = store.read(table).count()
+        kept = store.replace(df.where(F.col("ingestion_timestamp") >= cut), table).count()
         rows.append((label, kept, total - kept))
     spark = inputs.spark
     return spark.createDataFrame(rows, "table_name string, rows_kept bigint, rows_removed bigint")
@@ -295,7 +295,7 @@ class NightlyRefresh:
         row = spark.createDataFrame(
             [(self.run.run_id, step, self.run.ts, detail)], "run_id string, step string, run_ts timestamp, detail string"
         )
-        self.store.append(row, RUN_STEPS_TABLE)
+        self.store.append(row, RUN_STEPS_TABLE, load=f"{self.run.run_id}-{step}")
 
     def _since(self) -> dt.datetime | None:
         """Load time up to which earlier runs processed staging rows."""
@@ -345,14 +345,13 @@ class NightlyRefresh:
     def _cleanse(self, since) -> None:
         pos = self.staging(ingest_mod.POS_STAGING, self.inputs.pos_txn, since)
         orders = self.staging(ingest_mod.ORDER_STAGING, self.inputs.web_orders, since)
-        self.store.append_all(
-            [
-                (cleanse.cleanse_pos(pos, self.run), f"{cleanse.POS_CLEAN_TABLE}_batches"),
-                (cleanse.quarantine_pos(pos, self.run), cleanse.POS_QUARANTINE_TABLE),
-                (cleanse.cleanse_orders(orders, self.run), f"{cleanse.ORDERS_CLEAN_TABLE}_batches"),
-                (cleanse.quarantine_orders(orders, self.run), cleanse.ORDERS_QUARANTINE_TABLE),
-            ]
-        )
+        for rows, table in (
+            (cleanse.cleanse_pos(pos, self.run), f"{cleanse.POS_CLEAN_TABLE}_batches"),
+            (cleanse.quarantine_pos(pos, self.run), cleanse.POS_QUARANTINE_TABLE),
+            (cleanse.cleanse_orders(orders, self.run), f"{cleanse.ORDERS_CLEAN_TABLE}_batches"),
+            (cleanse.quarantine_orders(orders, self.run), cleanse.ORDERS_QUARANTINE_TABLE),
+        ):
+            self.store.append(rows, table, load=self.run.run_id)
 
     def _dimensions(self, since) -> None:
         self._customers(since)
@@ -417,7 +416,10 @@ class NightlyRefresh:
             "good_lines",
         )
         audit = ingestion_audit(report_rows, self.run).unionByName(validation_audit(report, self.run))
-        self.store.append(audit, AUDIT_TABLE)
+        self.store.append(audit, AUDIT_TABLE, load=self.run.run_id)
+        results = [r.asDict() for r in report.collect()]
+        if not all(r["passed"] for r in results):
+            raise quality.ChecksFailed(results)
 
 
 def run_nightly_warehouse_refresh(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.run import Run
 from tillhouse.sources import csv_lines, json_lines
-from tillhouse.sources.landing import BAD_LINE_BUDGET, LOAD_REPORT_TABLE, LOADED_FILES_TABLE, stamp
+from tillhouse.sources.landing import BAD_LINE_BUDGET, LOAD_REPORT_TABLE, stamp
 from tillhouse.tables import Inputs, Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,27 +70,23 @@ def file_report(target: str, parsed: DataFrame) -> DataFrame:
 
 def ingest(store: Warehouse, json_text: DataFrame, csv_text: DataFrame, run: Run) -> DataFrame:
     """Load every routed file not loaded before; return the per-table summary over all routed files."""
-    if store.exists(LOADED_FILES_TABLE):
-        done = store.read(LOADED_FILES_TABLE).select("file_name").distinct()
-    else:
-        done = None
-    summaries, appends = [], []
+    summaries = []
     for target, parsed, columns in parsed_sources(json_text, csv_text):
         report = file_report(target, parsed).persist()  # one small row per file
         summaries.append(report)
         new_files = report.where("accepted")
-        if done is not None:
+        if store.exists(target):
+            # What staging holds tells which files are loaded, so a stop between two tables loses and repeats nothing.
+            done = store.read(target).select(F.col("source_file").alias("file_name")).distinct()
             new_files = new_files.join(done, "file_name", "left_anti")
         rows = parsed.where("_good").join(new_files.select("file_name"), "file_name", "left_semi")
-        appends.append((stamp(rows, run).select(*columns, "source_file", "ingestion_timestamp"), target))
-        appends.append((new_files.withColumn("ingestion_timestamp", run.ts_col()), LOADED_FILES_TABLE))
-        for row in new_files.where(F.col("good_lines") == 0).select("file_name").collect():
-            log.warning("file %s loaded zero rows", row.file_name)
+        if empty := new_files.where(F.col("good_lines") == 0).count():
+            log.warning("%s files for %s loaded zero rows; the load report names them", empty, target)
+        store.append(stamp(rows, run).select(*columns, "source_file", "ingestion_timestamp"), target)
     all_reports = summaries[0]
     for r in summaries[1:]:
         all_reports = all_reports.unionByName(r)
-    appends.append((all_reports.withColumn("ingestion_timestamp", run.ts_col()), LOAD_REPORT_TABLE))
-    store.append_all(appends)
+    store.append(all_reports.withColumn("ingestion_timestamp", run.ts_col()), LOAD_REPORT_TABLE, load=run.run_id)
     summary = all_reports.groupBy("target_table").agg(
         F.count_if("accepted").alias("files_loaded"),
         F.count_if(~F.col("accepted")).alias("files_rejected"),

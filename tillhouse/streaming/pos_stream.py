@@ -131,6 +131,7 @@ class InvalidLineLog:
 
 def publish(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the publishing stream into a Parquet file sink (exactly-once)."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     out = published_messages(InvalidLineLog.observe(lines))
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -218,7 +219,8 @@ def to_warehouse(
             quarantined = rows.where(~is_clean(cleanse.pos_valid())).withColumn(
                 "rejection_reason", first_reason(cleanse.pos_reasons())
             ).withColumn("batch_id", F.lit(batch_id))
-            store.append(quarantined, STREAM_QUARANTINE_TABLE)
+            # A replayed batch replaces its own rows.
+            store.append(quarantined, STREAM_QUARANTINE_TABLE, load=f"batch-{batch_id}")
             merge_latest_arrival(store, stream_fact_rows(rows, dimension))
         finally:
             rows.unpersist()

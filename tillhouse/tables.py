@@ -2,26 +2,24 @@
 
 ``Inputs`` reads the loaded feeds (one Parquet table per name) from a folder.
 
-``Warehouse`` stores output tables under a root folder without ever deleting
-or overwriting files. Every write lands in a fresh ``version=<id>`` folder and
-is recorded in an append-only catalog (JSON lines under ``_catalog``) only
-after Spark has committed it, so a failed or interrupted write is never
-visible and a rerun simply supersedes the previous version:
-
-* ``replace``   a new full version of the table (optionally partitioned);
-* ``replace_partitions``  new contents for some partition values only; a
-  partition whose new contents are empty is recorded as removed;
-* ``append``    more rows on top of the current version.
-
-A reader resolves the newest full version, then applies later partition
-replacements and appends. Old versions stay on storage for audit and
-rollback; expiring them is a storage-administration task.
+``Warehouse`` keeps output tables in Spark's own catalog. Every write goes to a
+new folder, so writers never meet in one, and the catalog then points to it:
+
+* ``replace``   a new external table, published by swapping the view that
+  readers use;
+* ``replace_partitions``  new locations for some partitions of the table;
+* ``append``    one more partition. Appending under the same load id again
+  replaces that partition, so a repeated step adds nothing.
+
+No file is deleted or overwritten; expiring old folders is a task of storage
+administration. The tables outlast the session if its catalog does (a Hive
+metastore, for example).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -42,19 +40,6 @@ SOURCE_TABLES = (
     "member_profiles",
 )
 
-CATALOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("partition_column", T.StringType()),
-        T.StructField("partition_value", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
-)
-
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -117,7 +102,7 @@ def file_count(lines: DataFrame, column: str = "file_name") -> int:
 def new_version() -> str:
     """A sortable, unique version id: UTC time to the microsecond plus a random suffix."""
     now = dt.datetime.now(dt.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{now:%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
 def _partition_text(value) -> str:
@@ -128,223 +113,127 @@ def _partition_text(value) -> str:
     return str(value)
 
 
+LOAD = "load_id"
+
+
+def _spec(column: str, value: str) -> str:
+    return f"PARTITION ({column} = {'null' if value == NULL_PARTITION else repr(value)})"
+
+
+def _ddl(fields: Iterable[T.StructField]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
 class Warehouse:
-    """Versioned tables under ``root`` (a shared folder on a cluster)."""
+    """Tables of one catalog database, whose files lie under ``root`` (a shared folder on a cluster)."""
 
     def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = f"tillhouse_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Warehouse":
-        """The warehouse under the session's ``spark.sql.warehouse.dir``, unless
-        ``spark.tillhouse.warehouse`` names another root."""
+        """The warehouse that ``spark.tillhouse.warehouse`` names; without it, a new one for this run
+        under ``spark.sql.warehouse.dir``, so that runs at the same time never share a table."""
         root = spark.conf.get("spark.tillhouse.warehouse", None)
         if not root:
-            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tillhouse"
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillhouse/{new_version()}"
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is local to one machine; set spark.tillhouse.warehouse to a shared folder")
         return cls(spark, root)
 
-    # ------------------------------------------------------------ catalog
-    def _catalog_path(self) -> str:
-        return f"{self.root}/_catalog"
-
-    def _record(self, entries: Sequence[dict]) -> None:
-        if not entries:
-            return
-        stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [{**e, "committed_at": stamp} for e in entries]
-        # One catalog folder per table: reading a table lists only its own entries.
-        (
-            self.spark.createDataFrame(rows, CATALOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .partitionBy("table_name")
-            .json(self._catalog_path())
-        )
-
-    def _entries(self, name: str) -> list:
-        entry_schema = T.StructType([f for f in CATALOG_SCHEMA.fields if f.name != "table_name"])
-        try:
-            catalog = self.spark.read.schema(entry_schema).json(f"{self._catalog_path()}/table_name={name}")
-            # Only the newest full version and what came after it matter; the
-            # filter runs on the executors, so history never reaches the driver.
-            newest_full = catalog.where(F.col("kind") == "full").agg(F.max("version")).first()[0]
-        except Exception as exc:  # no entry for this table yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        if newest_full is not None:
-            catalog = catalog.where(F.col("version") >= newest_full)
-        return catalog.orderBy("version").collect()
-
     def exists(self, name: str) -> bool:
-        return bool(self._entries(name))
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of ``name``."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return self.spark.table(f"{self.database}.{name}")
 
     # ------------------------------------------------------------- writes
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def replace(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: str | None = None,
-        sort_within: Sequence[str] = (),
-    ) -> str:
-        """Write ``df`` as the new full version of ``name``."""
+    def replace(self, df: DataFrame, name: str, partition_by: str | None = None, sort_within: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as the new contents of ``name``; return exactly the rows written."""
         version = new_version()
-        schema_json = df.schema.json()
-        if partition_by is None:
-            path = f"{self._table_dir(name)}/version={version}"
-            df.write.parquet(path)
-            self._record(
-                [dict(table_name=name, version=version, kind="full", partition_column=None,
-                      partition_value=None, path=path, schema_json=schema_json)]
-            )
-            return version
-        values = self._write_partitioned(df, name, partition_by, version, sort_within)
-        entries = [
-            dict(table_name=name, version=version, kind="full", partition_column=partition_by,
-                 partition_value=None, path=None, schema_json=schema_json)
-        ]
-        entries += [
-            dict(table_name=name, version=version, kind="partition", partition_column=partition_by,
-                 partition_value=v, path=self._partition_dir(name, partition_by, v, version),
-                 schema_json=schema_json)
-            for v in values
-        ]
-        self._record(entries)
-        return version
-
-    def replace_partitions(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: str,
-        values: Iterable,
-        sort_within: Sequence[str] = (),
-    ) -> str:
-        """Replace the partitions ``values`` of ``name`` with the rows of ``df``.
-
-        ``df`` must only hold rows of those partitions. A listed partition
-        without rows in ``df`` is recorded as removed.
+        folder, column = f"{self.root}/{name}/{version}", partition_by or LOAD
+        if partition_by:
+            self._write_partitioned(df, folder, partition_by, sort_within)
+        else:
+            df.write.parquet(f"{folder}/{LOAD}={version}")
+        table = f"{self.database}.`{name}__{version}`"
+        self._create(table, df.schema, column, folder)
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self._publish(name, table, df.columns)
+        return self.spark.table(table).select(df.columns)
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: str, values: Iterable, sort_within: Sequence[str] = ()) -> None:
+        """Replace the partitions ``values`` of ``name`` with the rows of ``df``, which holds no others.
+
+        A listed partition without rows in ``df`` is dropped from the table.
         """
-        version = new_version()
-        schema_json = df.schema.json()
+        folder = f"{self.root}/{name}/{new_version()}"
+        self._write_partitioned(df, folder, partition_by, sort_within)
         wanted = {_partition_text(v) for v in values}
-        written = set(self._write_partitioned(df, name, partition_by, version, sort_within))
-        stray = written - wanted
-        if stray:
+        found = self.spark.read.schema(df.schema).parquet(folder).select(F.col(partition_by).cast("string")).distinct()
+        written = {_partition_text(r[0]) for r in found.collect()}  # one row per partition value
+        if stray := written - wanted:
             raise ValueError(f"rows outside the replaced partitions: {sorted(stray)[:5]}")
-        entries = [
-            dict(table_name=name, version=version, kind="partition", partition_column=partition_by,
-                 partition_value=v,
-                 path=self._partition_dir(name, partition_by, v, version) if v in written else None,
-                 schema_json=schema_json)
-            for v in sorted(wanted)
-        ]
-        self._record(entries)
-        return version
-
-    def append(self, df: DataFrame, name: str) -> str:
-        """Add the rows of ``df`` to ``name`` (created if missing)."""
-        return self.append_all([(df, name)])
-
-    def append_all(self, items: Sequence[tuple[DataFrame, str]]) -> str:
-        """Append to several tables in one commit: all become visible together,
-        or none if the run stops before the commit."""
-        version = new_version()
-        by_table: dict[str, DataFrame] = {}
-        for df, name in items:
-            by_table[name] = df if name not in by_table else by_table[name].unionByName(df)
-        entries = []
-        for name, df in by_table.items():
-            path = f"{self._table_dir(name)}/version={version}"
-            df.write.parquet(path)
-            entries.append(
-                dict(table_name=name, version=version, kind="append", partition_column=None,
-                     partition_value=None, path=path, schema_json=df.schema.json())
-            )
-        self._record(entries)
-        return version
-
-    def _partition_dir(self, name: str, column: str, value: str, version: str) -> str:
-        return f"{self._table_dir(name)}/{column}={value}/version={version}"
-
-    def _write_partitioned(
-        self, df: DataFrame, name: str, column: str, version: str, sort_within: Sequence[str]
-    ) -> list[str]:
-        # Range partitioning on (partition value, clustering keys): a large
-        # day is split over several writer tasks instead of one, each task
-        # writes few partition folders, and sorting inside keeps row groups
-        # tight on the clustering keys.
-        staged = df.withColumn("version", F.lit(version))
-        staged = staged.repartitionByRange(column, *sort_within)
-        staged = staged.sortWithinPartitions(column, *sort_within)
-        staged.write.mode("append").partitionBy(column, "version").parquet(self._table_dir(name))
-        # Partition values actually written, read back from the new folders'
-        # names (no data pages are read); one small row per value.
-        try:
-            written = self.spark.read.option("basePath", self._table_dir(name)).parquet(
-                f"{self._table_dir(name)}/{column}=*/version={version}"
-            )
-            values = written.select(F.col(column).cast("string")).distinct().collect()
-        except Exception as exc:  # nothing written: no folder matches
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(_partition_text(r[0]) for r in values)
-
-    # -------------------------------------------------------------- reads
-    def read(self, name: str) -> DataFrame:
-        """The current rows of ``name``."""
-        entries = self._entries(name)
-        if not entries:
-            raise FileNotFoundError(f"table {name} has no version in {self.root}")
-        fulls = [e for e in entries if e.kind == "full"]
-        start = fulls[-1].version if fulls else ""
-        schema = T.StructType.fromJson(json.loads((fulls[-1] if fulls else entries[-1]).schema_json))
-        parts: dict[str, str | None] = {}
-        appends: list[str] = []
-        for e in entries:
-            if e.version < start:
-                continue
-            if e.kind == "full" and e.path:
-                appends.append(e.path)
-            elif e.kind == "partition":
-                parts[e.partition_value] = e.path
-            elif e.kind == "append":
-                appends.append(e.path)
-        paths = [p for p in parts.values() if p] + appends
-        read_schema = T.StructType(list(schema.fields) + [T.StructField("version", T.StringType())])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        frame = (
-            self.spark.read.schema(read_schema)
-            .option("basePath", self._table_dir(name))
-            .parquet(*paths)
-        )
-        return frame.select(*[F.col(f.name) for f in schema.fields])
+        table, present = self._table(name), set(self.partitions(name))
+        for value in sorted(wanted & present):
+            change = f"SET LOCATION '{folder}/{partition_by}={value}'" if value in written else None
+            spec = _spec(partition_by, value)
+            self.spark.sql(f"ALTER TABLE {table} {spec} {change}" if change else f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+        if new := sorted(written - present):
+            specs = " ".join(f"{_spec(partition_by, v)} LOCATION '{folder}/{partition_by}={v}'" for v in new)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+
+    def append(self, df: DataFrame, name: str, load: str | None = None) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` (created if missing); return exactly these rows.
+
+        A load id that is already there is replaced. Columns that the table lacks
+        are added to it; earlier rows read NULL in them.
+        """
+        load = load or new_version()
+        folder = f"{self.root}/{name}/{new_version()}"
+        df.write.parquet(folder)
+        if not self.exists(name):
+            first = f"{self.database}.`{name}__loads`"
+            self._create(first, df.schema, LOAD, f"{self.root}/{name}/loads")
+            self._publish(name, first, df.columns, only_new=True)
+        table = self._table(name)
+        known = self.spark.table(table).columns
+        if added := [f for f in df.schema if f.name not in known]:
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(added)})")
+            self._publish(name, table, [c for c in self.spark.table(table).columns if c != LOAD])
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_spec(LOAD, load)} LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {table} {_spec(LOAD, load)} SET LOCATION '{folder}'")
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def partitions(self, name: str) -> list[str]:
         """Current partition values of a partitioned table, as text."""
-        entries = self._entries(name)
-        fulls = [e for e in entries if e.kind == "full"]
-        start = fulls[-1].version if fulls else ""
-        parts: dict[str, str | None] = {}
-        for e in entries:
-            if e.version >= start and e.kind == "partition":
-                parts[e.partition_value] = e.path
-        return sorted(v for v, p in parts.items() if p)
-
-    def partition_dirs(self, name: str) -> dict[str, str]:
-        """Current folder of each partition value of a partitioned table."""
-        entries = self._entries(name)
-        fulls = [e for e in entries if e.kind == "full"]
-        start = fulls[-1].version if fulls else ""
-        parts: dict[str, str | None] = {}
-        for e in entries:
-            if e.version >= start and e.kind == "partition":
-                parts[e.partition_value] = e.path
-        return {v: p for v, p in parts.items() if p}
+        return sorted(r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self._table(name)}").collect())
+
+    # ------------------------------------------------------------ catalog
+    def _create(self, table: str, schema: T.StructType, partition_by: str, folder: str) -> None:
+        columns = [f for f in schema if f.name != partition_by]
+        columns.append(schema[partition_by] if partition_by in schema.names else T.StructField(LOAD, T.StringType()))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(columns)}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{folder}'")
+
+    def _publish(self, name: str, table: str, columns: Sequence[str], only_new: bool = False) -> None:
+        create = "CREATE VIEW IF NOT EXISTS" if only_new else "CREATE OR REPLACE VIEW"
+        chosen = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"{create} {self.database}.{name} TBLPROPERTIES ('rows' = '{table}') AS SELECT {chosen} FROM {table}")
+
+    def _table(self, name: str) -> str:
+        """The table behind the view of that name."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.database}.{name} ('rows')").first()["value"]
+
+    def _write_partitioned(self, df: DataFrame, folder: str, column: str, sort_within: Sequence[str]) -> None:
+        # Range partitioning on (partition value, clustering keys): a large day is
+        # split over several tasks, each writes few folders, and sorting inside
+        # keeps row groups tight on the clustering keys.
+        staged = df.repartitionByRange(column, *sort_within).sortWithinPartitions(column, *sort_within)
+        staged.write.partitionBy(column).parquet(folder)
