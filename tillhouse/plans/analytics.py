@@ -258,11 +258,11 @@ def run_recent_transactions(
     end: dt.date = dt.date(2024, 12, 31),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Refresh the stored fact, then read only the date partitions of the range."""
+    """Read the range's date partitions of the stored fact; without one, build the fact and filter it."""
     store = warehouse or Warehouse.default(spark)
     fact, dim = _fact_and_dimension(spark, tables)
-    facts.write_fact(store, fact)
-    return recent_transactions(store.read(facts.FACT_TABLE), dim, start, end)
+    stored = store.read(facts.FACT_TABLE) if store.exists(facts.FACT_TABLE) else fact
+    return recent_transactions(stored, dim, start, end)
 
 
 def run_sales_by_tier_at_purchase(spark: SparkSession, tables: str) -> DataFrame:
@@ -275,7 +275,7 @@ def run_store_daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_approx_daily_active_customers(spark: SparkSession, tables: str) -> DataFrame:
-    return approx_daily_active_customers(facts.looked_up_rows(Inputs(spark, tables)))
+    return approx_daily_active_customers(facts.dedup_latest(facts.unified_rows(Inputs(spark, tables))))
 
 
 def run_product_return_rates(spark: SparkSession, tables: str) -> DataFrame:

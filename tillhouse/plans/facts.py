@@ -116,6 +116,11 @@ def looked_up_rows(inputs: Inputs, dimension: DataFrame | None = None, run: Run
     return point_in_time_lookup(dedup_latest(unified_rows(inputs, run)), dim, hot_customers(inputs))
 
 
+def latest_sales(inputs: Inputs, run: Run | None = None) -> DataFrame:
+    """The fact's rows with customer key -1 throughout, for what needs no customer: no dimension is joined."""
+    return to_fact(dedup_latest(unified_rows(inputs, run)).withColumn("customer_sk", F.lit(-1).cast("bigint")))
+
+
 def build_fact(inputs: Inputs, dimension: DataFrame | None = None, run: Run | None = None) -> DataFrame:
     """The deduplicated sales fact with point-in-time customer keys."""
     return to_fact(looked_up_rows(inputs, dimension, run))

@@ -122,7 +122,7 @@ def row_count_reconciliation(inputs: Inputs, run: Run | None = None) -> DataFram
         ("quarantine_ecommerce_orders", cleanse.quarantine_orders(inputs.web_orders, run)),
         ("dim_customers", dim),
         ("dim_product", dimensions.scd1_products(inputs.erp_stock, run)),
-        ("fact_transactions", facts.build_fact(inputs, dim, run)),
+        ("fact_transactions", facts.latest_sales(inputs, run)),
     ]
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -246,7 +246,7 @@ def _fact_and_dimension(spark: SparkSession, tables: str):
 
 
 def run_check_unique(spark: SparkSession, tables: str) -> DataFrame:
-    return check_unique(_fact_and_dimension(spark, tables)[0])
+    return check_unique(facts.latest_sales(Inputs(spark, tables)))
 
 
 def run_check_foreign_key(spark: SparkSession, tables: str) -> DataFrame:
@@ -254,7 +254,7 @@ def run_check_foreign_key(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_check_not_null(spark: SparkSession, tables: str) -> DataFrame:
-    return check_not_null(_fact_and_dimension(spark, tables)[0])
+    return check_not_null(facts.latest_sales(Inputs(spark, tables)))
 
 
 def run_check_validity_range(spark: SparkSession, tables: str) -> DataFrame:
@@ -277,7 +277,7 @@ def run_run_checks(
 
 
 def run_duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
-    return duplicate_keys(_fact_and_dimension(spark, tables)[0])
+    return duplicate_keys(facts.latest_sales(Inputs(spark, tables)))
 
 
 def run_row_count_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -290,9 +290,17 @@ def run_quality_rates(
     return quality_rates(Inputs(spark, tables), run_ts)
 
 
-def run_check_declared_schema(spark: SparkSession, tables: str) -> DataFrame:
+def run_check_declared_schema(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the customer dimension and the fact, each only if no declared NOT NULL column holds a NULL."""
+    store = warehouse or Warehouse.default(spark)
     fact, dim = _fact_and_dimension(spark, tables)
-    return declared_null_counts(dim, fact)
+    counts = declared_null_counts(dim, fact).persist()
+    blocked = blocked_tables(counts)
+    if dimensions.CUSTOMER_DIMENSION not in blocked:
+        store.replace(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION)
+    if facts.FACT_TABLE not in blocked:
+        facts.write_fact(store, fact)
+    return counts
 
 
 def run_late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -91,12 +91,13 @@ def validation_audit(report: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def audit_rows(inputs: Inputs, run: Run) -> DataFrame:
-    """Audit rows of one run: every landing file, both cleansings, the four checks."""
+def audit_rows(inputs: Inputs, store: Warehouse, run: Run) -> DataFrame:
+    """Audit rows of one run: every landing file, both cleansings, the four checks on the written tables."""
     report = landing.load_report_detail(inputs.pos_lines, inputs.csv_lines)
     dim = dimensions.build_customer_dimension(inputs.crm_exports)
-    fact = facts.build_fact(inputs, dim, run)
-    checks = quality.check_report(fact, dimensions.with_unknown_member(dim))
+    dim = store.replace(dimensions.with_unknown_member(dim), dimensions.CUSTOMER_DIMENSION)
+    fact = facts.write_fact(store, facts.build_fact(inputs, dim.where(F.col("customer_sk") != -1), run))
+    checks = quality.check_report(fact, dim)
     return (
         ingestion_audit(report, run)
         .unionByName(cleansing_audit(inputs.pos_txn, cleanse.pos_valid(), "pos_txn", run))
@@ -109,8 +110,7 @@ def run_audit_log(spark: SparkSession, tables: str, warehouse: Warehouse | None
     """Append this run's audit rows to the audit table and return them."""
     store = warehouse or Warehouse.default(spark)
     run = Run()
-    store.append(audit_rows(Inputs(spark, tables), run), AUDIT_TABLE)
-    return store.read(AUDIT_TABLE).where(F.col("pipeline_run_id") == run.run_id)
+    return store.append(audit_rows(Inputs(spark, tables), store, run), AUDIT_TABLE, load=run.run_id)
 
 
 # ---------------------------------------------------------- full build
@@ -145,10 +145,10 @@ def build_warehouse(inputs: Inputs, store: Warehouse, run: Run | None = None) ->
 
     orders_clean = store.read(cleanse.ORDERS_CLEAN_TABLE)
     pos_clean = store.read(cleanse.POS_CLEAN_TABLE)
-    fact = facts.to_fact(facts.point_in_time_lookup(facts.dedup_latest(facts.unify(orders_clean, pos_clean)), versions))
-    facts.require_transaction_ids(fact)
-    facts.write_fact(store, fact)
-    stored_fact = store.read(facts.FACT_TABLE)
+    sales = facts.unify(orders_clean, pos_clean)
+    # Looked for in the written tables, where the filter reaches the files, instead of computing the fact twice.
+    facts.require_transaction_ids(sales.withColumnRenamed("txn_id", "transaction_id"))
+    stored_fact = facts.write_fact(store, facts.to_fact(facts.point_in_time_lookup(facts.dedup_latest(sales), versions)))
 
     report = quality.check_report(stored_fact, stored_dim)
     audit = (
@@ -252,6 +252,9 @@ def reprocess_pos_quarantine(
     dim = store.read(dimensions.CUSTOMER_DIMENSION).where(F.col("customer_sk") != -1)
     empty_orders = store.read(cleanse.ORDERS_CLEAN_TABLE).limit(0)
     new_pos = clean.select(*cleanse.POS_CLEAN_COLUMNS, run.ts_col().alias("cleansed_at"))
+    # Clean versions of the same sales compete, so that a corrected old one never replaces a newer one.
+    stored = store.read(cleanse.POS_CLEAN_TABLE).join(new_pos.select("transaction_id"), "transaction_id", "left_semi")
+    new_pos = new_pos.unionByName(stored.select(new_pos.columns))
     fact_rows = facts.to_fact(facts.point_in_time_lookup(facts.dedup_latest(facts.unify(empty_orders, new_pos)), dim))
     facts.merge_into_fact(store, fact_rows)
     store.replace(still.withColumn("quarantined_at", run.ts_col()), cleanse.POS_QUARANTINE_TABLE)

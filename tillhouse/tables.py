@@ -172,8 +172,10 @@ class Warehouse:
     def replace_partitions(self, df: DataFrame, name: str, partition_by: str, values: Iterable, sort_within: Sequence[str] = ()) -> None:
         """Replace the partitions ``values`` of ``name`` with the rows of ``df``, which holds no others.
 
-        A listed partition without rows in ``df`` is dropped from the table.
+        A listed partition without rows in ``df`` is dropped from the table, which is created if missing.
         """
+        if not self.exists(name):
+            self.replace(self.spark.createDataFrame([], df.schema), name, partition_by)
         folder = f"{self.root}/{name}/{new_version()}"
         self._write_partitioned(df, folder, partition_by, sort_within)
         wanted = {_partition_text(v) for v in values}
