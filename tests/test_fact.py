@@ -147,6 +147,15 @@ def test_load_one_day_touches_only_that_day(spark, scratch):
     assert store.read(facts.FACT_TABLE).count() == 2
 
 
+def test_a_day_built_alone_equals_that_day_of_the_fact(spark, tables):
+    from tillhouse.tables import Inputs
+
+    inputs, day = Inputs(spark, tables), dt.date(2024, 11, 30)
+    alone = facts.fact_of_day(inputs, day).collect()
+    full = facts.build_fact(inputs).where(F.col("transaction_date") == F.lit(day)).collect()
+    assert alone and sorted(map(tuple, alone), key=repr) == sorted(map(tuple, full), key=repr)
+
+
 def test_fact_on_odd_tables_has_one_row_per_id(spark):
     from tillhouse.tables import Inputs
 

@@ -134,7 +134,7 @@ def _sequential_replay(spark, crm_rows):
     """Brute force: apply each file's rows in load order with apply_batch."""
     inputs = dimensions.crm_input(crm_rows)
     order = (
-        crm_rows.groupBy("source_file").agg(F.max("ingestion_timestamp").alias("loaded")).orderBy("loaded", "source_file")
+        inputs.groupBy("source_file").agg(F.max("ingestion_timestamp").alias("loaded")).orderBy("loaded", "source_file")
     )
     dim = None
     for (name,) in order.select("source_file").collect():
@@ -165,6 +165,16 @@ def test_replay_equals_file_by_file_application(spark):
     assert ("C1", "Bronze") not in {(v[0], v[1]) for v in versions(replayed)}
 
 
+def test_replay_orders_files_by_their_usable_rows(spark):
+    rows = [
+        crm("C1", "Gold", "York", 2, file="a", loaded=t(2, 12)),
+        crm(None, "Gold", "York", 2, file="a", loaded=t(20)),  # no customer: says nothing about the order
+        crm("C1", "Silver", "York", 5, file="b", loaded=t(5, 12)),
+    ]
+    replayed = dimensions.incremental_replay(spark.createDataFrame(rows, CRM_DDL))
+    assert [v[1] for v in versions(replayed)] == ["Gold", "Silver"]
+
+
 def test_replay_equals_file_by_file_on_sample_tables(spark, tables):
     crm_rows = Inputs(spark, tables).crm_exports
     want = sorted(map(tuple, _sequential_replay(spark, crm_rows).select(dimensions.DIMENSION_COLUMNS).collect()))

@@ -17,7 +17,7 @@ def as_of_lookup(
     take: Sequence[str] = ("customer_sk",),
     default: dict | None = None,
     hot: Sequence[str] = (),
-    salts: int = 64,
+    salts: int | None = None,
 ) -> DataFrame:
     """Attach to each fact the version valid at its time, or ``default`` values.
 
@@ -30,8 +30,9 @@ def as_of_lookup(
     grows with the customer base, so no broadcast is forced; adaptive
     execution broadcasts it when its runtime size is small and splits skewed
     key partitions otherwise. Keys listed in ``hot`` (see ``frequent_keys``)
-    are salted over ``salts`` tasks explicitly.
+    are salted over ``salts`` tasks explicitly, by default as many as a shuffle has.
     """
+    salts = salts or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     default = default if default is not None else {"customer_sk": -1}
     v = versions.select(
         F.col(version_key).alias("_v_key"),

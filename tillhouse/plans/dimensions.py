@@ -74,14 +74,14 @@ def apply(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def incremental_replay(crm: DataFrame) -> DataFrame:
     """The dimension after applying every export file in load order from empty.
 
-    Files are ordered by their latest load time, then name; the order is a
-    per-file aggregate joined back to the rows.
+    Files are ordered by the latest load time of their usable rows, then name;
+    the order is a per-file aggregate joined back to the rows.
     """
     keyed = crm.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull()).repartition("customer_id")
     rows = crm_input(keyed)
     # One row per export file, broadcast (the file count is checked), so the
     # rows keep their customer partitioning.
-    file_order = crm.groupBy("source_file").agg(F.max("ingestion_timestamp").alias("_file_loaded"))
+    file_order = rows.groupBy("source_file").agg(F.max("ingestion_timestamp").alias("_file_loaded"))
     ordered = rows.join(per_file(file_order, file_count(crm, "source_file")), "source_file")
     return history.replay_batches(
         ordered, "customer_id", "updated_at", TRACKED, ["_file_loaded", "source_file"]

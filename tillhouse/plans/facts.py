@@ -101,6 +101,11 @@ def to_fact(looked_up: DataFrame) -> DataFrame:
     )
 
 
+def fact_of(unified: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The fact rows of unified transactions; customers frequent among them are salted in the lookup."""
+    return to_fact(point_in_time_lookup(dedup_latest(unified), dimension, frequent_keys(unified, "customer_id")))
+
+
 def clean_sources(inputs: Inputs, run: Run, pos: DataFrame | None = None, orders: DataFrame | None = None):
     pos = inputs.pos_txn if pos is None else pos
     orders = inputs.web_orders if orders is None else orders
@@ -140,7 +145,7 @@ def fact_between(
         return df.where(cond)
 
     orders_clean, pos_clean = clean_sources(inputs, run, window(inputs.pos_txn), window(inputs.web_orders))
-    return to_fact(point_in_time_lookup(dedup_latest(unify(orders_clean, pos_clean)), dimension))
+    return fact_of(unify(orders_clean, pos_clean), dimension)
 
 
 def daily_sales_summary(fact: DataFrame) -> DataFrame:
@@ -231,6 +236,27 @@ def run_upsert_fact(
     return merge_into_fact(store, fact_between(inputs, dim, cutoff, None, run))
 
 
+# Ids of one day's transactions are broadcast up to this number, some tens of
+# megabytes; above it the planner chooses the join.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def fact_of_day(inputs: Inputs, day: dt.date, run: Run | None = None) -> DataFrame:
+    """The fact rows dated ``day``, from the transactions with a version on that day.
+
+    All versions of these compete, as the latest one may have moved to another
+    day; other transactions are left out before the shuffles.
+    """
+    rows = unified_rows(inputs, run)
+    ids = rows.where(F.col("transaction_date") == F.lit(day)).select(F.col("txn_id").alias("_day_id")).distinct()
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    versions = rows.join(ids, F.col("txn_id").eqNullSafe(F.col("_day_id")), "left_semi")
+    dimension = dimensions.build_customer_dimension(inputs.crm_exports)
+    fact = to_fact(point_in_time_lookup(dedup_latest(versions), dimension, hot_customers(inputs)))
+    return fact.where(F.col("transaction_date") == F.lit(day))
+
+
 def load_one_day(store: Warehouse, fact: DataFrame, day: dt.date) -> DataFrame:
     """Rebuild only the fact partition of ``day``; other dates are untouched."""
     rows = fact.where(F.col("transaction_date") == F.lit(day))
@@ -244,7 +270,8 @@ def run_load_one_day(
 ) -> DataFrame:
     """Incremental daily load of the fact rows dated the day before ``run_date``."""
     store = warehouse or Warehouse.default(spark)
-    return load_one_day(store, build_fact(Inputs(spark, tables)), run_date - dt.timedelta(days=1))
+    day = run_date - dt.timedelta(days=1)
+    return load_one_day(store, fact_of_day(Inputs(spark, tables), day), day)
 
 
 def run_export_parquet(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

@@ -97,23 +97,22 @@ ORDER BY clv_amount DESC NULLS LAST
 # ------------------------------------------------------- shared pieces
 
 
-_CLEAN_POS = rf"""
-clean_pos AS (
-  SELECT * FROM pos_txn
-  WHERE customer_id IS NOT NULL
-    AND store_id IS NOT NULL AND NOT regexp_full_match(store_id, '[\s\p{{Z}}\x{{85}}\x{{0B}}]*')
+_BLANK_STORE = r"(store_id IS NULL OR regexp_full_match(store_id, '[\s\p{Z}\x{85}\x{0B}]*'))"
+
+_POS_RULES = f"""
+  customer_id IS NOT NULL AND NOT {_BLANK_STORE}
     AND amount IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
     AND (event_type = 'return' OR (amount >= 0 AND NOT {_nan('amount')}))
-    AND quantity > 0 AND "timestamp" IS NOT NULL AND transaction_date IS NOT NULL
-)"""
+    AND quantity > 0 AND "timestamp" IS NOT NULL AND transaction_date IS NOT NULL"""
 
-_CLEAN_ORDERS = f"""
-clean_orders AS (
-  SELECT * FROM web_orders
-  WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND total_amount IS NOT NULL
+_ORDER_RULES = f"""
+  customer_id IS NOT NULL AND order_id IS NOT NULL AND total_amount IS NOT NULL
     AND quantity IS NOT NULL AND total_amount >= 0 AND NOT {_nan('total_amount')} AND quantity > 0
-    AND "timestamp" IS NOT NULL
-)"""
+    AND "timestamp" IS NOT NULL"""
+
+_CLEAN_POS = f"clean_pos AS (SELECT * FROM pos_txn WHERE {_POS_RULES})"
+
+_CLEAN_ORDERS = f"clean_orders AS (SELECT * FROM web_orders WHERE {_ORDER_RULES})"
 
 _UNIFIED = """
 unified AS (
@@ -507,6 +506,75 @@ FROM (
 ) WHERE rn = 1
 """
 
+REJECTED_ROWS_PER_LOAD_DAY = f"""
+WITH judged AS (
+  SELECT CAST(ingestion_timestamp AT TIME ZONE 'UTC' AS DATE) AS load_date, 'POS' AS source,
+         CASE WHEN {_POS_RULES} THEN NULL
+              WHEN customer_id IS NULL THEN 'NULL_CUSTOMER_ID'
+              WHEN {_BLANK_STORE} THEN 'EMPTY_STORE_ID'
+              WHEN amount IS NULL THEN 'INVALID_AMOUNT'
+              WHEN quantity IS NULL THEN 'INVALID_QUANTITY'
+              WHEN event_type <> 'return' AND amount < 0 THEN 'NEGATIVE_PURCHASE_AMOUNT'
+              WHEN quantity <= 0 THEN 'INVALID_QUANTITY_RANGE'
+              WHEN "timestamp" IS NULL THEN 'NULL_TIMESTAMP'
+              WHEN transaction_date IS NULL THEN 'NULL_TRANSACTION_DATE'
+              ELSE 'UNKNOWN_REJECTION' END AS reason
+  FROM pos_txn
+  UNION ALL
+  SELECT CAST(ingestion_timestamp AT TIME ZONE 'UTC' AS DATE), 'ECOMMERCE',
+         CASE WHEN {_ORDER_RULES} THEN NULL
+              WHEN customer_id IS NULL THEN 'NULL_CUSTOMER_ID'
+              WHEN order_id IS NULL THEN 'NULL_ORDER_ID'
+              WHEN total_amount IS NULL THEN 'INVALID_AMOUNT'
+              WHEN total_amount < 0 THEN 'NEGATIVE_AMOUNT'
+              WHEN quantity <= 0 THEN 'INVALID_QUANTITY'
+              WHEN "timestamp" IS NULL THEN 'NULL_TIMESTAMP'
+              ELSE 'UNKNOWN_REJECTION' END
+  FROM web_orders
+), days AS (
+  SELECT load_date, source, COUNT(*) AS loaded, COUNT(reason) AS rejected FROM judged GROUP BY load_date, source
+)
+SELECT load_date, source, reason AS rejection_reason, CAST(COUNT(*) AS BIGINT) AS rejected_rows,
+       CAST(ANY_VALUE(loaded) AS BIGINT) AS loaded_rows, COUNT(*) / ANY_VALUE(loaded) AS reject_rate,
+       ANY_VALUE(100 * rejected >= loaded) AS over_limit
+FROM judged JOIN days USING (load_date, source)
+WHERE reason IS NOT NULL
+GROUP BY load_date, source, reason
+"""
+
+UNEXPLAINED_UNITS_BETWEEN_COUNTS = f"""
+WITH {_CLEAN_POS}, sales AS (
+  SELECT * FROM clean_pos
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY transaction_id
+    ORDER BY ingestion_timestamp DESC NULLS LAST, "timestamp" DESC NULLS LAST, amount DESC NULLS LAST,
+             quantity DESC NULLS LAST, unit_price DESC NULLS LAST, customer_id DESC NULLS LAST,
+             product_id DESC NULLS LAST, transaction_date DESC NULLS LAST, store_id DESC NULLS LAST,
+             event_type DESC NULLS LAST) = 1
+), counts AS (
+  SELECT * FROM erp_stock
+  WHERE product_id IS NOT NULL AND store_id IS NOT NULL AND quantity IS NOT NULL AND last_updated IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY product_id, store_id, last_updated ORDER BY ingestion_timestamp DESC, quantity DESC) = 1
+), periods AS (
+  SELECT product_id, store_id, last_updated AS period_start, LEAD(last_updated) OVER w AS period_end,
+         quantity AS opening, LEAD(quantity) OVER w AS closing
+  FROM counts WINDOW w AS (PARTITION BY product_id, store_id ORDER BY last_updated)
+), moved AS (
+  SELECT p.*, COALESCE(SUM(CASE WHEN s.event_type IS DISTINCT FROM 'return' THEN s.quantity END), 0) AS sold,
+         COALESCE(SUM(CASE WHEN s.event_type = 'return' THEN s.quantity END), 0) AS returned
+  FROM periods p
+  LEFT JOIN sales s ON s.product_id = p.product_id AND s.store_id = p.store_id
+       AND s."timestamp" >= p.period_start AND s."timestamp" < p.period_end
+  WHERE p.period_end IS NOT NULL
+  GROUP BY ALL
+)
+SELECT product_id, store_id, {_utc('period_start')}, {_utc('period_end')}, opening AS opening_quantity,
+       CAST(sold AS BIGINT) AS units_sold, CAST(returned AS BIGINT) AS units_returned, closing AS closing_quantity,
+       CAST(closing - (opening - sold + returned) AS BIGINT) AS unexplained_units
+FROM moved
+"""
+
 STORE_DAY_BASKETS = f"""
 WITH {_CLEAN_POS}, latest AS (
   SELECT * FROM (

@@ -148,7 +148,7 @@ def build_warehouse(inputs: Inputs, store: Warehouse, run: Run | None = None) ->
     sales = facts.unify(orders_clean, pos_clean)
     # Looked for in the written tables, where the filter reaches the files, instead of computing the fact twice.
     facts.require_transaction_ids(sales.withColumnRenamed("txn_id", "transaction_id"))
-    stored_fact = facts.write_fact(store, facts.to_fact(facts.point_in_time_lookup(facts.dedup_latest(sales), versions)))
+    stored_fact = facts.write_fact(store, facts.fact_of(sales, versions))
 
     report = quality.check_report(stored_fact, stored_dim)
     audit = (
@@ -394,7 +394,7 @@ class NightlyRefresh:
         pos = self.store.read(f"{cleanse.POS_CLEAN_TABLE}_batches").where(F.col("cleansed_at") == run_ts)
         orders = self.store.read(f"{cleanse.ORDERS_CLEAN_TABLE}_batches").where(F.col("cleansed_at") == run_ts)
         dim = self.store.read(dimensions.CUSTOMER_DIMENSION).where(F.col("customer_sk") != -1)
-        new_facts = facts.to_fact(facts.point_in_time_lookup(facts.dedup_latest(facts.unify(orders, pos)), dim))
+        new_facts = facts.fact_of(facts.unify(orders, pos), dim)
         facts.require_transaction_ids(new_facts)
         if self.store.exists(facts.FACT_TABLE):
             facts.merge_into_fact(self.store, new_facts)

@@ -221,7 +221,11 @@ def to_warehouse(
             ).withColumn("batch_id", F.lit(batch_id))
             # A replayed batch replaces its own rows.
             store.append(quarantined, STREAM_QUARANTINE_TABLE, load=f"batch-{batch_id}")
-            merge_latest_arrival(store, stream_fact_rows(rows, dimension))
+            fact_rows = stream_fact_rows(rows, dimension).persist()
+            try:
+                merge_latest_arrival(store, fact_rows)
+            finally:
+                fact_rows.unpersist()
         finally:
             rows.unpersist()
 
@@ -318,7 +322,10 @@ def _fresh_run(spark: SparkSession, warehouse: Warehouse | None, label: str) ->
 def run_stream_to_warehouse(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Drain the landing-line stream into a fresh stream fact; return its rows."""
     store, checkpoint = _fresh_run(spark, warehouse, "to_warehouse")
-    dim = dimensions.build_customer_dimension(Inputs(spark, tables).crm_exports)
+    # Written once, so that no micro-batch builds it again.
+    dim = store.replace(
+        dimensions.build_customer_dimension(Inputs(spark, tables).crm_exports), dimensions.CUSTOMER_DIMENSION
+    )
     _drain(lambda: to_warehouse(table_stream(spark, tables), dim, store, checkpoint))
     return store.read(STREAM_FACT_TABLE).select(STREAM_FACT_COLUMNS[:-2])
 
