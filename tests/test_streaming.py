@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rules import is_clean
 from tillhouse.plans import cleanse, dimensions
-from tillhouse.sources import landing
+from tillhouse.sources import json_lines, landing
 from tillhouse.streaming import pos_stream
 from tillhouse.tables import Inputs, Warehouse, new_version
 
@@ -53,7 +54,7 @@ def test_stream_to_warehouse_survives_restart(spark, scratch, tables):
     query.awaitTermination()
     resumed = sum(p["numInputRows"] for p in query.recentProgress)
     assert resumed == _landing_count(spark, folder, [2, 3])  # nothing skipped, nothing repeated
-    got = store.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS[:-2])
+    got = pos_stream.write_stream_fact(store).select(pos_stream.STREAM_FACT_COLUMNS[:-2])
 
     # Batch: every clean line, latest arrival per transaction id.
     rows = pos_stream.parse_messages(lines)
@@ -74,8 +75,8 @@ def test_resent_messages_change_nothing(spark, scratch, tables):
                             f"{scratch}/ck-{new_version()}").awaitTermination()
     pos_stream.to_warehouse(_files_stream(spark, _landing_folder(spark, lines.unionByName(resent), scratch, 2)), dim,
                             twice, f"{scratch}/ck-{new_version()}").awaitTermination()
-    a = once.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
-    b = twice.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
+    a = pos_stream.write_stream_fact(once).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
+    b = pos_stream.write_stream_fact(twice).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
@@ -128,3 +129,46 @@ def test_daily_metrics_within_watermark_bounds(spark, scratch, tables):
     upper = {r.d: r["count"] for r in firsts.groupBy("d").count().collect()}
     for day, n in got.items():
         assert 0 < n <= upper[day]
+
+
+def _sale(message_id, transaction_id, amount, when, arrived):
+    """A made-up till line."""
+    payload = {"transaction_id": transaction_id, "store_id": "S1", "customer_id": "C1", "product_id": "P1",
+               "transaction_date": when[:10], "quantity": 1, "unit_price": amount, "amount": amount,
+               "event_type": "purchase", "currency": "EUR", "timestamp": when}
+    return message_id, "made-up.json", message_id, json.dumps(payload), dt.datetime.fromisoformat(arrived)
+
+
+def test_first_arrival_counts_and_a_replayed_batch_changes_nothing(spark, scratch):
+    def lines(*rows):
+        return spark.createDataFrame(list(rows), pos_stream.LINE_SCHEMA)
+
+    def totals():
+        return {str(r.event_date): (r.revenue, r.transaction_count) for r in store.read(pos_stream.SALES_METRICS_TABLE).collect()}
+
+    store = Warehouse(spark, f"{scratch}/first-{new_version()}")
+    late = _sale(2, "T1", 9.0, "2024-05-01T10:00:00", "2024-05-01T12:00:00")
+    early = _sale(1, "T1", 5.0, "2024-05-01T10:00:00", "2024-05-01T11:00:00")
+    pos_stream.count_sales(store, lines(late, early), 0)
+    assert totals() == {"2024-05-01": (5.0, 1)}
+    second = lines(_sale(3, "T1", 7.0, "2024-05-01T10:00:00", "2024-05-02T09:00:00"),
+                   _sale(4, "T2", 2.0, "2024-05-02T08:00:00", "2024-05-02T09:00:00"),
+                   _sale(5, "T3", 1.0, "2024-04-20T08:00:00", "2024-05-02T09:00:00"))
+    for _ in range(2):
+        pos_stream.count_sales(store, second, 1)
+        assert totals() == {"2024-05-01": (5.0, 1), "2024-05-02": (2.0, 1)}
+
+
+def test_invalid_lines_of_all_batches_are_counted(spark, scratch, tables):
+    lines = _sample(Inputs(spark, tables).pos_lines)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    invalid = pos_stream.InvalidLineLog()
+    spark.streams.addListener(invalid)
+    try:
+        folder = _landing_folder(spark, lines, scratch, 3)
+        query = pos_stream.publish(_files_stream(spark, folder), f"{scratch}/sink-{new_version()}", f"{scratch}/ck-{new_version()}")
+        query.awaitTermination()
+        assert invalid.total(query) == lines.where(~json_lines.is_json_object(F.col("payload"))).count() > 0
+    finally:
+        spark.streams.removeListener(invalid)
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")

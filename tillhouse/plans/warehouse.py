@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.operators.asof import frequent_keys
 from tillhouse.operators.rules import split_by_rules
 from tillhouse.plans import cleanse, dimensions, facts, quality
 from tillhouse.run import Run
@@ -255,7 +256,8 @@ def reprocess_pos_quarantine(
     # Clean versions of the same sales compete, so that a corrected old one never replaces a newer one.
     stored = store.read(cleanse.POS_CLEAN_TABLE).join(new_pos.select("transaction_id"), "transaction_id", "left_semi")
     new_pos = new_pos.unionByName(stored.select(new_pos.columns))
-    fact_rows = facts.to_fact(facts.point_in_time_lookup(facts.dedup_latest(facts.unify(empty_orders, new_pos)), dim))
+    latest = facts.dedup_latest(facts.unify(empty_orders, new_pos))
+    fact_rows = facts.to_fact(facts.point_in_time_lookup(latest, dim, frequent_keys(new_pos, "customer_id")))
     facts.merge_into_fact(store, fact_rows)
     store.replace(still.withColumn("quarantined_at", run.ts_col()), cleanse.POS_QUARANTINE_TABLE)
     outcome = quarantined.join(

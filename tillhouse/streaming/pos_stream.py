@@ -5,26 +5,28 @@ payload, arrived_at``); in production a folder that new message files land
 in, read with ``readStream``. Every query checkpoints its progress and state,
 so a stopped query resumes where it left off: files already committed are
 not read again and sinks are either exactly-once (the Parquet file sink) or
-idempotent merges keyed by the data (``foreachBatch``).
+tables in which a replayed batch replaces its own rows (``foreachBatch``).
 
 * ``publish``             decode, keep valid JSON objects, stamp a publish time, re-encode;
-* ``to_warehouse``        cleanse and upsert into a fact table, latest arrival winning;
-* ``sales_metrics``       daily revenue and count with a two-day watermark, resends dropped;
+* ``to_warehouse``        cleanse and store each batch; ``write_stream_fact`` keeps the latest arrivals;
+* ``sales_metrics``       daily revenue and count with a two-day watermark, first arrivals only;
 * ``quarantine_counts``   running count of lines per outcome.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tillhouse.functions.columns import greatest_first, money_sum
-from tillhouse.operators.asof import as_of_lookup
+from tillhouse.operators.asof import as_of_lookup, frequent_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.rules import first_reason, is_clean
 from tillhouse.plans import cleanse, dimensions
@@ -45,8 +47,11 @@ LINE_SCHEMA = T.StructType(
 )
 
 STREAM_FACT_TABLE = "stream_fact_transactions"
+STREAM_ARRIVALS_TABLE = "stream_fact_arrivals"
 STREAM_QUARANTINE_TABLE = "stream_quarantine_pos"
 SALES_METRICS_TABLE = "stream_daily_sales"
+COUNTED_SALES_TABLE = "stream_counted_sales"
+BATCH_SALES_TABLE = "stream_batch_sales"
 OUTCOME_TABLE = "stream_line_outcomes"
 WATERMARK = "2 days"
 
@@ -103,11 +108,19 @@ def published_messages(lines: DataFrame, published_at: Column | None = None) ->
     )
 
 
-class InvalidLineLog:
-    """Logs the invalid-line count of each micro-batch from the query's observed metrics."""
+class InvalidLineLog(StreamingQueryListener):
+    """Counts and logs the invalid lines of every micro-batch from the observed metrics.
+
+    Add it to ``spark.streams`` before the query starts. (A query's own list of
+    recent progress holds the latest hundred batches only.)
+    """
 
     NAME = "pos_lines"
 
+    def __init__(self) -> None:
+        self._invalid: Counter[str] = Counter()
+        self._ended: defaultdict[str, threading.Event] = defaultdict(threading.Event)
+
     @staticmethod
     def observe(lines: DataFrame) -> DataFrame:
         valid = json_lines.is_json_object(F.col("payload"))
@@ -117,16 +130,27 @@ class InvalidLineLog:
             F.count_if(~valid).alias("invalid_lines"),
         )
 
-    @staticmethod
-    def report(query: StreamingQuery) -> int:
-        total = 0
-        for progress in query.recentProgress:
-            metrics = (progress.observedMetrics or {}).get(InvalidLineLog.NAME)
-            if metrics is not None:
-                skipped = metrics["invalid_lines"] or 0
-                total += skipped
-                log.warning("batch %s: skipped %s invalid lines of %s", progress.batchId, skipped, metrics["lines"])
-        return total
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        metrics = (progress.observedMetrics or {}).get(self.NAME)
+        if metrics is not None and metrics["invalid_lines"]:
+            self._invalid[str(progress.runId)] += metrics["invalid_lines"]
+            log.warning("batch %s: skipped %s invalid lines of %s", progress.batchId, metrics["invalid_lines"], metrics["lines"])
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def total(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Invalid lines of all batches of a query that has ended; events arrive shortly after its end."""
+        if not self._ended[str(query.runId)].wait(timeout):
+            log.warning("no end of query %s was reported; its count may lack the last batches", query.runId)
+        return self._invalid[str(query.runId)]
 
 
 def publish(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -162,10 +186,13 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")  # latest arrival first
 
 
 def stream_fact_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Clean rows of a batch as fact rows, the latest arrival per transaction id."""
+    """Clean rows of a batch as fact rows, the latest arrival per transaction id.
+
+    Customers with a large share of the batch are salted in the lookup.
+    """
     clean = rows.where(is_clean(cleanse.pos_valid()))
     latest = latest_per_key(clean, ["transaction_id"], greatest_first(ARRIVAL_ORDER))
-    looked_up = as_of_lookup(latest, dimension, "customer_id", "timestamp")
+    looked_up = as_of_lookup(latest, dimension, "customer_id", "timestamp", hot=frequent_keys(rows, "customer_id"))
     return looked_up.select(
         "transaction_id",
         "customer_sk",
@@ -181,37 +208,23 @@ def stream_fact_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest_arrival(store: Warehouse, batch_rows: DataFrame) -> None:
-    """Merge a batch into the stream fact: per transaction id the latest arrival wins.
+def write_stream_fact(store: Warehouse) -> DataFrame:
+    """Write the fact of all batches so far, the latest arrival per transaction id, and return it.
 
-    Replaying a batch gives the same table. The old dates of the batch's ids
-    come from a scan of the id column alone (the date is the partition
-    value); only the date partitions that gain or lose a row are then read
-    in full and rewritten.
+    The stream itself only adds each batch's rows, so a batch costs the same
+    however long the stream has run. Run this as often as readers need the fact.
     """
-    if not store.exists(STREAM_FACT_TABLE):
-        store.replace(batch_rows.limit(0), STREAM_FACT_TABLE, partition_by="transaction_date")
-    current = store.read(STREAM_FACT_TABLE)
-    touched_ids = batch_rows.select(F.col("transaction_id").alias("_tid")).distinct()
-    same_id = F.col("transaction_id").eqNullSafe(F.col("_tid"))
-    old_dates = current.select("transaction_id", "transaction_date").join(touched_ids, same_id, "left_semi")
-    dates = [r[0] for r in batch_rows.select("transaction_date").unionByName(
-        old_dates.select("transaction_date")).distinct().collect()]  # touched days: bounded by the calendar
-    date_filter = F.col("transaction_date").isin([d for d in dates if d is not None])
-    if any(d is None for d in dates):
-        date_filter = date_filter | F.col("transaction_date").isNull()
-    in_dates = current.where(date_filter)
-    previous = in_dates.join(touched_ids, same_id, "left_semi")
-    untouched = in_dates.join(touched_ids, same_id, "left_anti")
-    merged = latest_per_key(previous.unionByName(batch_rows), ["transaction_id"], greatest_first(ARRIVAL_ORDER))
-    store.replace_partitions(untouched.unionByName(merged), STREAM_FACT_TABLE, "transaction_date", dates,
-                             sort_within=("customer_sk", "product_id"))
+    latest = latest_per_key(store.read(STREAM_ARRIVALS_TABLE), ["transaction_id"], greatest_first(ARRIVAL_ORDER))
+    return store.replace(latest, STREAM_FACT_TABLE, partition_by="transaction_date", sort_within=("customer_sk", "product_id"))
 
 
 def to_warehouse(
     lines: DataFrame, dimension: DataFrame, store: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the stream that quarantines bad rows and upserts clean ones into the fact."""
+    """Start the stream that stores each batch's bad rows with their reason and its clean ones as fact rows.
+
+    A replayed batch replaces its own rows.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = parse_messages(batch).persist()
@@ -219,13 +232,8 @@ def to_warehouse(
             quarantined = rows.where(~is_clean(cleanse.pos_valid())).withColumn(
                 "rejection_reason", first_reason(cleanse.pos_reasons())
             ).withColumn("batch_id", F.lit(batch_id))
-            # A replayed batch replaces its own rows.
             store.append(quarantined, STREAM_QUARANTINE_TABLE, load=f"batch-{batch_id}")
-            fact_rows = stream_fact_rows(rows, dimension).persist()
-            try:
-                merge_latest_arrival(store, fact_rows)
-            finally:
-                fact_rows.unpersist()
+            store.append(stream_fact_rows(rows, dimension), STREAM_ARRIVALS_TABLE, load=f"batch-{batch_id}")
         finally:
             rows.unpersist()
 
@@ -237,31 +245,44 @@ def to_warehouse(
 # ------------------------------------------------------- sales metrics
 
 
-def daily_sales(lines: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Daily revenue and transaction count of clean events, resends counted once."""
-    clean = parse_messages(lines).where(is_clean(cleanse.pos_valid()))
-    first = clean.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["transaction_id"])
-    return first.groupBy(F.window("timestamp", "1 day").alias("_day")).agg(
-        money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transaction_count")
-    ).select(F.to_date(F.col("_day.start")).alias("event_date"), "revenue", "transaction_count")
+def count_sales(store: Warehouse, lines: DataFrame, batch_id: int, watermark: str = WATERMARK) -> None:
+    """Add a batch's clean sales to the day totals, each transaction id once, with its first arrival.
 
-
-def _replace_keyed(store: Warehouse, name: str, updates: DataFrame, key: str) -> None:
-    """Replace ``name`` with its rows updated by ``updates`` on ``key`` (small tables)."""
-    if store.exists(name):
-        kept = store.read(name).join(updates.select(key), key, "left_anti")
-        updates = kept.unionByName(updates)
-    store.replace(updates.coalesce(1), name)
+    Sales older than the watermark (the greatest event time of earlier batches
+    less two days) are dropped, so only sales since then have to be remembered.
+    Each batch keeps its own rows and day sums, which a replay replaces.
+    """
+    load = f"batch-{batch_id}"
+    clean = parse_messages(lines).where(is_clean(cleanse.pos_valid()))
+    first = latest_per_key(clean, ["transaction_id"], [F.col(c).asc_nulls_last() for c in ARRIVAL_ORDER])
+    first = first.select("transaction_id", "timestamp", "amount", F.lit(batch_id).cast("long").alias("batch_id"))
+    earlier = F.col("batch_id") < batch_id
+    if store.exists(BATCH_SALES_TABLE):
+        latest = store.read(BATCH_SALES_TABLE).where(earlier).agg(F.max("latest_micros")).first()[0]
+        if latest is not None:
+            recent = F.col("timestamp") >= F.timestamp_micros(F.lit(latest)) - F.expr(f"INTERVAL {watermark}")
+            counted = store.read(COUNTED_SALES_TABLE).where(earlier & recent).select(F.col("transaction_id").alias("_counted"))
+            first = first.where(recent).join(counted, F.col("transaction_id").eqNullSafe(F.col("_counted")), "left_anti")
+    added = store.append(first, COUNTED_SALES_TABLE, load)
+    days = added.groupBy(F.to_date("timestamp").alias("event_date"), "batch_id").agg(
+        money_sum("amount").alias("revenue"),
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.max(F.unix_micros("timestamp")).alias("latest_micros"),
+    )
+    store.append(days.coalesce(1), BATCH_SALES_TABLE, load)
+    totals = store.read(BATCH_SALES_TABLE).groupBy("event_date").agg(
+        money_sum("revenue").alias("revenue"), F.sum("transaction_count").alias("transaction_count")
+    )
+    store.replace(totals.coalesce(1), SALES_METRICS_TABLE)
 
 
 def sales_metrics(lines: DataFrame, store: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the daily sales stream; each micro-batch's updated days replace their rows."""
+    """Start the daily sales stream; each micro-batch updates the day totals."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _replace_keyed(store, SALES_METRICS_TABLE, batch, "event_date")
+        count_sales(store, batch, batch_id)
 
-    writer = daily_sales(lines).writeStream.outputMode("update").foreachBatch(process)
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -307,8 +328,13 @@ def run_stream_pos_events(spark: SparkSession, tables: str, warehouse: Warehouse
     store = warehouse or Warehouse.default(spark)
     name = f"published_pos_messages/{new_version()}"
     sink = f"{store.root}/{name}"
-    query = _drain(lambda: publish(table_stream(spark, tables), sink, f"{checkpoint_root(spark, store)}/{name}"))
-    InvalidLineLog.report(query)
+    invalid = InvalidLineLog()
+    spark.streams.addListener(invalid)
+    try:
+        query = _drain(lambda: publish(table_stream(spark, tables), sink, f"{checkpoint_root(spark, store)}/{name}"))
+        log.warning("skipped %s invalid lines in all", invalid.total(query))
+    finally:
+        spark.streams.removeListener(invalid)
     return spark.read.parquet(sink)
 
 
@@ -327,7 +353,7 @@ def run_stream_to_warehouse(spark: SparkSession, tables: str, warehouse: Warehou
         dimensions.build_customer_dimension(Inputs(spark, tables).crm_exports), dimensions.CUSTOMER_DIMENSION
     )
     _drain(lambda: to_warehouse(table_stream(spark, tables), dim, store, checkpoint))
-    return store.read(STREAM_FACT_TABLE).select(STREAM_FACT_COLUMNS[:-2])
+    return write_stream_fact(store).select(STREAM_FACT_COLUMNS[:-2])
 
 
 def run_stream_sales_metrics(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
