@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.words import mix
 
 BLOCK_BYTES = 4 << 20
-ZSTD = pa.ipc.IpcWriteOptions(compression="zstd")
+ZSTD = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 KEYS = "bucket int, block int, keys binary, ranks binary"
 
 

@@ -72,6 +72,22 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return sequence_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:])
 
 
+def pack_lists(lengths: np.ndarray, values: np.ndarray) -> bytes:
+    """Lists as their lengths and all values together: Arrow's own rising offsets compress badly."""
+    return B.pack(pa.table({"lengths": pa.array([lengths.astype(np.uint32)]), "values": pa.array([values])}))
+
+
+def unpack_lists(packed: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    tables = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in packed]
+    return [tuple(table[name].combine_chunks().flatten().to_numpy() for name in ("lengths", "values")) for table in tables]
+
+
+def joined(lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and values of all lists in a row."""
+    lengths, values = (np.concatenate(parts) for parts in zip(*lists))
+    return np.r_[0, np.cumsum(lengths, dtype=np.int64)].astype(np.int32), values
+
+
 def encode(docs: DataFrame, ranks: Broadcast, block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian unsigned 32-bit integers) of every document."""
     n_blocks = B.count_blocks(docs, block_bytes)
@@ -85,31 +101,32 @@ def encode(docs: DataFrame, ranks: Broadcast, block_bytes: int = B.BLOCK_BYTES)
     def send(key: tuple, rows: pa.Table) -> pa.Table:
         words = pa.array(vocabulary(B.unpack(rows["part"]))[1], pa.string())
         order, bounds = B.in_buckets(word_hashes(words), n_buckets)
-        words = words.take(pa.array(order))
+        data, offsets = text_bytes(words.take(pa.array(order)))
         kept = np.flatnonzero(np.diff(bounds))
         return pa.table({
             "bucket": pa.array(kept, pa.int32()),
             "block": pa.array([key[0].as_py()] * len(kept), pa.int32()),
-            "words": pa.array([B.pack(pa.table({"word": words[bounds[i] : bounds[i + 1]]})) for i in kept], pa.binary()),
+            "words": pa.array([pack_lists(np.diff(offsets[a : b + 1]), data[offsets[a] : offsets[b]]) for a, b in zip(bounds[kept], bounds[kept + 1])], pa.binary()),
         })
 
     def encode_once(rows: pa.Table) -> pa.Table:
-        sent = [pa.ipc.open_stream(x.as_buffer()).read_all()["word"].combine_chunks() for x in rows["words"]]
-        words = pa.concat_arrays(sent).dictionary_encode()
+        sent = unpack_lists(rows["words"])
+        offsets, data = joined(sent)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
         to_ids = encoding(ranks).encode_ordinary
         ids = pa.array([to_ids(word_text(word)) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
         ids = ids.take(words.indices)
-        ends = np.cumsum([len(x) for x in sent])
-        back = [B.pack(pa.table({"ids": ids[end - len(x) : end]})) for x, end in zip(sent, ends)]
+        ends = np.cumsum([len(lengths) for lengths, _ in sent])
+        parts = [ids[end - len(lengths) : end] for (lengths, _), end in zip(sent, ends)]
+        back = [pack_lists(np.diff(part.offsets.to_numpy()), part.flatten().to_numpy()) for part in parts]
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "ids": pa.array(back, pa.binary())})
 
     def reassemble(block: int, rows: pa.Table, back: pa.Table) -> pa.Table:
         texts, words = vocabulary(rows)
         order, _ = B.in_buckets(word_hashes(pa.array(words, pa.string())), n_buckets)
-        back = back.sort_by("bucket")
-        ids = pa.concat_arrays([pa.ipc.open_stream(x.as_buffer()).read_all()["ids"].combine_chunks() for x in back["ids"]])
+        offsets, values = joined(unpack_lists(back.sort_by("bucket")["ids"]))
+        ids, lengths = pa.ListArray.from_arrays(offsets, values), np.diff(offsets)
         place = dict(zip((words[i] for i in order), range(len(order))))
-        lengths = np.diff(ids.offsets.to_numpy())
         out, counts = [], []
         for text in texts:
             at = np.fromiter(map(place.__getitem__, text), np.int64, len(text))
