@@ -58,3 +58,26 @@ def test_repeated_rows_null_ids_and_empty_table(spark, documents):
     docs = spark.createDataFrame([(None, text, 1), (4, text, 2), (4, text, 3), (9, text + " end", 4), (5, "", 5)], "doc_id long, text string, size int")
     assert sorted(r["size"] for r in N.drop_near_duplicates(docs).collect()) == [1, 2, 3, 5]
     assert N.drop_near_duplicates(documents("x").limit(0)).count() == 0
+
+
+def test_a_family_of_thousands_stays_linear(spark):
+    """Rows to compare, after branching and tiling, per member of one family of near copies."""
+    draw = random.Random(4)
+    base = [f"w{draw.randrange(5000)}" for _ in range(100)]
+
+    def copies(count):
+        for i in range(count):
+            own = list(base)
+            for _ in range(3):
+                own[draw.randrange(100)] = f"new{draw.randrange(10**6)}"
+            yield i, " ".join(own)
+
+    def compared(count):
+        rows = spark.createDataFrame(list(copies(count)), "doc_id long, text string").mapInArrow(N.describe, N.DESCRIBED)
+        nodes = N.grown_nodes(rows.withColumnRenamed("doc_id", "id")).cache()
+        first = N.own_parts(nodes, "node", 1)
+        links = first.groupBy("tile").applyInArrow(N.likely_links, "a bigint, b bigint")
+        rest = N.outside_parts(N.with_core(nodes.where(nodes["size"] > N.TILE), "node", N.smallest_reachable(links)), "node")
+        return (first.count() + rest.count()) / count
+
+    assert compared(6000) < 1.3 * compared(1500)

@@ -6,15 +6,19 @@ if their sets have a Jaccard similarity of 0.75 or more.
 1. Equal sets become one class, so exact copies cost nothing further.
 2. Independent trees branch the classes by their minwise tokens: similar sets
    choose equal tokens. A pair at the threshold misses all twelve trees once in
-   ten million times. Nodes too large to compare branch again, unless branching
-   does not shrink them, as with families of near copies.
+   seven hundred thousand times. Nodes too large to compare branch again, unless
+   branching does not shrink them, as with families of near copies.
 3. Within each node all pairs are compared by sketches of 128 minima, with a
    margin of over three standard deviations, and yield a forest of likely links.
 4. What likely links connect is confirmed on the full sets. A pair is left out
    only if confirmed links already connect it.
 
-Large nodes and families are cut into tiles, whose pairs run as tasks of their
-own. Upper-case A to Z count as lower case. A document with fewer than five
+Large nodes and families are first compared part by part, with a few members that
+meet every part. Nearly all near copies of one text are connected then. Only the
+members outside of that core meet all others, in tiles that are tasks of their
+own, so the work grows with the size of a family and not with its square.
+
+Upper-case A to Z count as lower case. A document with fewer than five
 words has one shingle, one without words none, and it links with nothing.
 Documents without doc_id stay by themselves.
 """
@@ -22,7 +26,7 @@ Documents without doc_id stay by themselves.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +45,12 @@ MINIMA = 128
 #: Sketches of a pair at 0.75 agree in fewer places than this once in two thousand times.
 LIKELY = 0.62
 NODE = 256
-BRANCHES = 4
+BRANCHES = 2
 DEPTH = 4
 TILE = 1024
+#: About so many members of a large group meet all of its parts.
+PIVOTS = 16
+DESCRIBED = "doc_id bigint, n_shingles bigint, print binary, tokens array<bigint>, sketch binary"
 FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) * np.uint64(7919)) | np.uint64(1)
 
 
@@ -112,34 +119,70 @@ def token(branch):
     return F.substring("sketch", 2 * place + 1, F.lit(2))
 
 
-def in_tiles(rows: DataFrame, group: str, n_buckets: int) -> DataFrame:
-    """Rows with ``tile`` and ``side``: small groups share tiles, large ones get a tile for each pair of their parts."""
+def own_parts(rows: DataFrame, group: str, n_buckets: int) -> DataFrame:
+    """Rows with ``tile``: small groups share tiles, large ones get a tile for each part, which all pivots join."""
     parts = F.ceil(F.col("size") / TILE).cast("int")
-    part = F.pmod(F.xxhash64("id"), parts).cast("int")
-    small = rows.where(F.col("size") <= TILE).withColumn("tile", F.concat_ws("/", F.pmod(F.xxhash64(group), F.lit(n_buckets)))).withColumn("side", F.lit(0))
-    large = rows.where(F.col("size") > TILE).withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.concat_ws("/", group, F.least("part", "other"), F.greatest("part", "other"))
-    large = large.withColumn("tile", tile).withColumn("side", F.when(F.col("part") > F.col("other"), 1).otherwise(0)).drop("part", "other")
-    return small.unionByName(large)
-
-
-def likely_pairs(sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs (i < j) whose sketches agree often enough, with the share of agreeing places."""
-    for low in range(0, len(sketches), 32):
-        own = sketches[low : low + 32]
+    small = rows.where(F.col("size") <= TILE).withColumn("tile", F.concat_ws("/", F.pmod(F.xxhash64(group), F.lit(n_buckets))))
+    pivot = F.pmod(F.xxhash64("id", F.lit("pivot")), "size") < PIVOTS
+    part = F.explode(F.when(pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))))
+    large = rows.where(F.col("size") > TILE).withColumn("part", part).withColumn("tile", F.concat_ws("/", group, "part")).drop("part")
+    return small.unionByName(large).withColumn("core", F.lit(False))
+
+
+def with_core(rows: DataFrame, group: str, components: DataFrame) -> DataFrame:
+    """Rows with ``core``, true for the largest connected part of their group, and ``core_size``."""
+    rows = rows.join(components, "id", "left")
+    sizes = rows.where("component is not null").groupBy(group, "component").agg(F.count("*").alias("core_size"))
+    largest = sizes.groupBy(group).agg(F.max_by("component", F.struct("core_size", "component")).alias("largest"), F.max("core_size").alias("core_size"))
+    rows = rows.join(largest, group, "left").withColumn("core", F.coalesce(F.col("component") == F.col("largest"), F.lit(False)))
+    return rows.withColumn("core_size", F.coalesce("core_size", F.lit(0))).drop("component", "largest")
+
+
+def outside_parts(rows: DataFrame, group: str) -> DataFrame:
+    """Rows with a ``tile`` for each pair of parts of which one at least is outside of the core."""
+    hashed = F.xxhash64("id")
+    outside, inside = (F.ceil(size / TILE).cast("int") for size in (F.col("size") - F.col("core_size"), F.col("core_size")))
+    rows = rows.where("size > core_size").withColumn("outside", outside).withColumn("inside", inside)
+    rows = rows.withColumn("part", F.pmod(hashed, F.when(F.col("core"), F.col("inside")).otherwise(F.col("outside"))).cast("int"))
+    each_outside = F.sequence(F.lit(0), F.col("outside") - 1)
+    each_inside = F.when(F.col("inside") > 0, F.sequence(F.lit(0), F.col("inside") - 1)).otherwise(F.array().cast("array<int>"))
+    with_core_part = lambda own, core: F.concat_ws("/", group, own, F.lit("core"), core)
+    tiles = F.when(F.col("core"), F.transform(each_outside, lambda own: with_core_part(own, F.col("part")))).otherwise(F.concat(
+        F.transform(each_outside, lambda other: F.concat_ws("/", group, F.least("part", other), F.greatest("part", other))),
+        F.transform(each_inside, lambda core: with_core_part(F.col("part"), core)),
+    ))
+    return rows.withColumn("tile", F.explode(tiles)).drop("part", "outside", "inside", "core_size")
+
+
+def connected(rows: DataFrame, group: str, links: Callable[[pa.Table], pa.Table], n_buckets: int) -> DataFrame:
+    """(id, component) of all rows that ``links`` connects with others of their group."""
+    search = lambda tiles: tiles.groupBy("tile").applyInArrow(links, "a bigint, b bigint")
+    found = cut(search(own_parts(rows, group, n_buckets)))
+    components = smallest_reachable(found)
+    large = rows.where(F.col("size") > TILE)
+    if large.isEmpty():
+        return components
+    more = search(outside_parts(with_core(large, group, components), group))
+    return smallest_reachable(found.unionByName(more))
+
+
+def likely_pairs(sketches: np.ndarray, outside: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs (i < j, i < outside) whose sketches agree often enough, with the share of agreeing places."""
+    for low in range(0, outside, 32):
+        own = sketches[low : min(low + 32, outside)]
         equal = np.count_nonzero(own[:, None] == sketches[None, low:], axis=2) / MINIMA
         i, j = np.nonzero(equal >= LIKELY)
         later = i < j
         yield i[later] + low, j[later] + low, equal[i[later], j[later]]
 
 
-def groups_of(values: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """Row numbers of each value that occurs more than once."""
-    values = values.to_numpy()
-    order = np.argsort(values, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
-        if len(rows) > 1:
-            yield rows
+def groups_of(rows: pa.Table, group: str) -> Iterator[tuple[np.ndarray, int]]:
+    """Row numbers of each group with more than one row, those outside of its core first, and how many these are."""
+    values, core = rows[group].to_numpy(), rows["core"].to_numpy()
+    order = np.lexsort((core, values))
+    for own in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
+        if len(own) > 1:
+            yield own, int(np.count_nonzero(~core[own]))
 
 
 def edges_table(edges: list[tuple[int, int]], ids: np.ndarray) -> pa.Table:
@@ -150,8 +193,8 @@ def edges_table(edges: list[tuple[int, int]], ids: np.ndarray) -> pa.Table:
 def likely_links(rows: pa.Table) -> pa.Table:
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint16).reshape(-1, MINIMA)
     forest = Forest(len(rows))
-    for own in groups_of(rows["node"]):
-        for i, j, _ in likely_pairs(sketches[own]):
+    for own, outside in groups_of(rows, "node"):
+        for i, j, _ in likely_pairs(sketches[own], outside):
             for a, b in zip(own[i].tolist(), own[j].tolist()):
                 forest.join(a, b)
     return edges_table(forest.edges, rows["id"].to_numpy())
@@ -161,8 +204,8 @@ def confirmed_links(rows: pa.Table) -> pa.Table:
     """A forest of links that hold on the full sets."""
     sets = [own for _, part in shingle_sets(rows["text"].combine_chunks()) for own in part]
     forest = Forest(len(rows))
-    for own in groups_of(rows["family"]):
-        for i, j, equal in likely_pairs(minima([sets[k] for k in own]).astype(np.uint16)):
+    for own, outside in groups_of(rows, "family"):
+        for i, j, equal in likely_pairs(minima([sets[k] for k in own]).astype(np.uint16), outside):
             for k in np.argsort(-equal, kind="stable").tolist():
                 a, b = int(own[i[k]]), int(own[j[k]])
                 if forest.root(a) != forest.root(b):
@@ -176,19 +219,17 @@ def confirmed_links(rows: pa.Table) -> pa.Table:
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links reach, of every document."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = cut(docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, print binary, tokens array<bigint>, sketch binary"))
+    described = cut(docs.mapInArrow(describe, DESCRIBED))
     classes = described.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")).where("id is not null")
     nodes = grown_nodes(classes)
     n_buckets = max(1, math.ceil(nodes.count() / 20_000))
-    likely = in_tiles(nodes, "node", n_buckets).groupBy("tile").applyInArrow(likely_links, "a bigint, b bigint")
-    families = smallest_reachable(likely).withColumnRenamed("component", "family")
+    families = connected(nodes, "node", likely_links, n_buckets).withColumnRenamed("component", "family")
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     members = cut(families.join(sizes, "family"))
     texts = docs.dropDuplicates(["doc_id"]) if has_repeated_ids(described) else docs
     texts = members.join(texts, F.col("id") == F.col("doc_id")).select("id", "family", "size", "text")
     n_buckets = max(1, math.ceil(members.count() / 500))
-    links = in_tiles(texts, "family", n_buckets).groupBy("tile").applyInArrow(confirmed_links, "a bigint, b bigint")
-    groups = smallest_reachable(links)
+    groups = connected(texts, "family", confirmed_links, n_buckets)
     of_class = classes.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return described.join(of_class, "print", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
