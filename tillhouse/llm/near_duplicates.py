@@ -96,11 +96,11 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def grown_nodes(members: DataFrame) -> DataFrame:
     """(node, id, sketch, size) of all nodes to compare, after branching those that are too large."""
-    nodes = members.select("id", "sketch", F.explode("tokens").alias("node"))
+    nodes = shared_nodes(members.select("id", F.explode("tokens").alias("node")))
+    nodes = nodes.join(members.select("id", "sketch"), "id")  # most tokens are unique, so few sketches move
     done = None
     for depth in range(DEPTH):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        nodes = cut(nodes.join(sizes, "node"))
+        nodes = cut(nodes)
         large = nodes.where(F.col("size") > NODE)
         if depth == DEPTH - 1 or large.isEmpty():
             return nodes if done is None else done.unionByName(nodes)
@@ -110,7 +110,12 @@ def grown_nodes(members: DataFrame) -> DataFrame:
         done = small if done is None else done.unionByName(small)
         scattered = large.join(families.where("not family"), "node", "left_semi")
         children = scattered.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
-        nodes = children.select("id", "sketch", F.xxhash64("node", "branch", token(F.col("branch"))).alias("node"))
+        nodes = shared_nodes(children.select("id", "sketch", F.xxhash64("node", "branch", token(F.col("branch"))).alias("node")))
+
+
+def shared_nodes(nodes: DataFrame) -> DataFrame:
+    """Rows with the size of their node, without those that are alone in it."""
+    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
 
 
 def token(branch):
@@ -122,11 +127,11 @@ def token(branch):
 def own_parts(rows: DataFrame, group: str, n_buckets: int) -> DataFrame:
     """Rows with ``tile``: small groups share tiles, large ones get a tile for each part, which all pivots join."""
     parts = F.ceil(F.col("size") / TILE).cast("int")
-    small = rows.where(F.col("size") <= TILE).withColumn("tile", F.concat_ws("/", F.pmod(F.xxhash64(group), F.lit(n_buckets))))
     pivot = F.pmod(F.xxhash64("id", F.lit("pivot")), "size") < PIVOTS
-    part = F.explode(F.when(pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))))
-    large = rows.where(F.col("size") > TILE).withColumn("part", part).withColumn("tile", F.concat_ws("/", group, "part")).drop("part")
-    return small.unionByName(large).withColumn("core", F.lit(False))
+    own = F.when(pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts).cast("int")))
+    bucket = F.array(F.concat_ws("/", F.pmod(F.xxhash64(group), F.lit(n_buckets))))
+    tiles = F.when(F.col("size") <= TILE, bucket).otherwise(F.transform(own, lambda part: F.concat_ws("/", group, part)))
+    return rows.select("*", F.explode(tiles).alias("tile"), F.lit(False).alias("core"))
 
 
 def with_core(rows: DataFrame, group: str, components: DataFrame) -> DataFrame:
@@ -154,9 +159,10 @@ def outside_parts(rows: DataFrame, group: str) -> DataFrame:
     return rows.withColumn("tile", F.explode(tiles)).drop("part", "outside", "inside", "core_size")
 
 
-def connected(rows: DataFrame, group: str, links: Callable[[pa.Table], pa.Table], n_buckets: int) -> DataFrame:
-    """(id, component) of all rows that ``links`` connects with others of their group."""
-    search = lambda tiles: tiles.groupBy("tile").applyInArrow(links, "a bigint, b bigint")
+def connected(rows: DataFrame, group: str, links: Callable[[pa.Table], pa.Table], n_buckets: int, texts: DataFrame | None = None) -> DataFrame:
+    """(id, component) of all rows that ``links`` connects with others of their group. ``texts`` join when all tiles are known."""
+    with_texts = lambda tiles: tiles if texts is None else tiles.join(texts, "id")
+    search = lambda tiles: with_texts(tiles).groupBy("tile").applyInArrow(links, "a bigint, b bigint")
     found = cut(search(own_parts(rows, group, n_buckets)))
     components = smallest_reachable(found)
     large = rows.where(F.col("size") > TILE)
@@ -185,8 +191,13 @@ def groups_of(rows: pa.Table, group: str) -> Iterator[tuple[np.ndarray, int]]:
             yield own, int(np.count_nonzero(~core[own]))
 
 
-def edges_table(edges: list[tuple[int, int]], ids: np.ndarray) -> pa.Table:
-    ends = ids[np.array(edges, np.int64).reshape(-1, 2)]
+def stars(forest: Forest, ids: np.ndarray) -> pa.Table:
+    """An edge from each connected id to the smallest one that it is connected with."""
+    roots = np.array([forest.root(i) for i in range(len(ids))], np.int64)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, roots, ids)
+    ends = np.unique(np.stack([ids, least[roots]], 1), axis=0)
+    ends = ends[ends[:, 0] != ends[:, 1]]
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
@@ -197,11 +208,11 @@ def likely_links(rows: pa.Table) -> pa.Table:
         for i, j, _ in likely_pairs(sketches[own], outside):
             for a, b in zip(own[i].tolist(), own[j].tolist()):
                 forest.join(a, b)
-    return edges_table(forest.edges, rows["id"].to_numpy())
+    return stars(forest, rows["id"].to_numpy())
 
 
 def confirmed_links(rows: pa.Table) -> pa.Table:
-    """A forest of links that hold on the full sets."""
+    """What links that hold on the full sets connect."""
     sets = [own for _, part in shingle_sets(rows["text"].combine_chunks()) for own in part]
     forest = Forest(len(rows))
     for own, outside in groups_of(rows, "family"):
@@ -213,7 +224,7 @@ def confirmed_links(rows: pa.Table) -> pa.Table:
                     shared = np.count_nonzero(both[1:] == both[:-1])
                     if 100 * shared >= PERCENT * (len(both) - shared):
                         forest.join(a, b)
-    return edges_table(forest.edges, rows["id"].to_numpy())
+    return stars(forest, rows["id"].to_numpy())
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -227,9 +238,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     members = cut(families.join(sizes, "family"))
     texts = docs.dropDuplicates(["doc_id"]) if has_repeated_ids(described) else docs
-    texts = members.join(texts, F.col("id") == F.col("doc_id")).select("id", "family", "size", "text")
+    texts = texts.withColumnRenamed("doc_id", "id")
     n_buckets = max(1, math.ceil(members.count() / 500))
-    groups = connected(texts, "family", confirmed_links, n_buckets)
+    groups = connected(members, "family", confirmed_links, n_buckets, texts)
     of_class = classes.select("print", "id").join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     return described.join(of_class, "print", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
