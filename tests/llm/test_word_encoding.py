@@ -44,7 +44,8 @@ def test_repeated_rows_null_ids_and_empty_table(spark, vocabulary):
 
 
 def test_most_frequent_words_of_all_rows(documents):
-    assert W.frequent_words(documents("b a\na", "a b", None, "c " + "x" * 65), limit=2) == ["a", "b"]
+    docs = documents("b a\na", "a b", None, "c d " + "x" * 65)
+    assert [sorted(W.frequent_words(docs, limit)) for limit in (0, 1, 2, 3, 4)] == [[], ["a"], ["a", "b"], ["a", "b"], ["a", "b", "c", "d"]]
 
 
 def test_lexicon_gives_each_word_its_list(tmp_path):

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tillhouse.llm.lexicon import Lexicon, write_lexicon
+from tillhouse.llm.storage import cut
 from tillhouse.llm.words import doc_slices, text_bytes
 
 #: The lexicon's size. It changes the speed only.
@@ -72,9 +73,22 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The words that occur most often in all documents; ``limit`` of at most 64 characters reach Spark's driver."""
+    """The words that occur most often in all documents: at most ``limit``, of up to 64 characters each.
+
+    Words are taken class by class, from the most frequent down, while the whole
+    class fits. A class spans a tenth of a power of two, so only the sizes of a few
+    hundred classes and the words themselves reach Spark's driver.
+    """
     counted = docs.select("doc_id", "text").mapInArrow(count_words, "word string, n long").where(F.length("word").between(1, LONGEST_WORD))
-    return [row.word for row in counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit).collect()]
+    counted = counted.groupBy("word").agg(F.sum("n").alias("n")).select("word", F.floor(10 * F.log2("n")).alias("class"))
+    counted = cut(counted)
+    least, total = None, 0
+    for row in counted.groupBy("class").count().orderBy(F.desc("class")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["class"]
+    return [] if least is None else [row.word for row in counted.where(F.col("class") >= least).select("word").collect()]
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:
