@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.run import Run
 from tillhouse.sources import csv_lines, landing
 from tillhouse.sources.ingest import ingest
-from tillhouse.tables import Warehouse, new_version
+from tillhouse.tables import Inputs, Warehouse, new_version
 
 LINES_DDL = "message_id bigint, file_name string, line_no bigint, payload string, arrived_at timestamp"
 CSV_DDL = "file_name string, line_no bigint, line string"
@@ -177,3 +177,32 @@ def test_ingest_is_rerun_safe(spark, scratch):
     assert store.read("stg_pos_transactions").count() == 2
     assert store.read("stg_crm_customers").count() == 1
     assert store.read("stg_pos_transactions").where(F.col("source_file") == "pos/day1.json").count() == 2
+
+
+def test_files_load_once_whatever_happens_to_their_rows(spark, scratch, tables):
+    store = Warehouse(spark, f"{scratch}/ingest-{new_version()}")
+    inputs = Inputs(spark, tables)
+    some = lambda lines: lines.where(F.col("line_no") < 20)
+    load = lambda: ingest(store, some(inputs.message_lines()), some(inputs.csv_lines), Run()).collect()
+    rows = lambda table: store.read(table).count()
+    first = sorted(load())
+    staged = {r.target_table: rows(r.target_table) for r in first}
+    assert staged == {r.target_table: r.rows_loaded for r in first} and len(first) == 4 and all(staged.values())
+
+    # A run that stopped after storing its rows has entered no file.
+    store.replace(store.read("loaded_files").limit(0), "loaded_files")
+    assert sorted(load()) == first
+    assert {table: rows(table) for table in staged} == staged
+
+    # Retention has removed the rows.
+    for table in staged:
+        store.replace(store.read(table).limit(0), table)
+    assert sorted(load()) == first
+    assert not any(rows(table) for table in staged)
+    assert rows("loaded_files") == sum(r.files_loaded for r in first)
+
+
+def test_inferred_rows_keep_any_key(spark):
+    lines = spark.createDataFrame([(1, "pos/a.json", 1, '{"file_name": "own", "x": 1}', None)], "message_id long, file_name string, line_no long, payload string, arrived_at timestamp")
+    row = landing.load_json_inferred(lines, Run()).first()
+    assert (row.file_name, row.x, row.source_file) == ("own", 1, "pos/a.json")

@@ -75,6 +75,29 @@ def test_reprocessed_rows_reach_the_fact(spark, scratch, tables):
     assert store.read(cleanse.POS_QUARANTINE_TABLE).where(F.col("transaction_id").isin(ids)).count() == 0
 
 
+def test_a_corrected_old_till_row_does_not_replace_a_newer_web_order(spark, scratch):
+    store = Warehouse(spark, f"{scratch}/wh-{new_version()}")
+    schemas.create_missing(store)
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2024, 1, 1)
+    # One sale that both channels report, made up for the test.
+    till = spark.createDataFrame(
+        [("T1", "S1", "C1", "P1", old.date(), 1, 5.0, -5.0, "purchase", "USD", old, "pos/a.json", old, "NEGATIVE_PURCHASE_AMOUNT", old)],
+        "transaction_id string, store_id string, customer_id string, product_id string, transaction_date date, quantity bigint, "
+        "unit_price double, amount double, event_type string, currency string, timestamp timestamp, source_file string, "
+        "ingestion_timestamp timestamp, rejection_reason string, quarantined_at timestamp")
+    order = spark.createDataFrame(
+        [("T1", "C1", "P1", new.date(), 1, 7.0, "ONLINE", 7.0, "credit_card", new, "ecommerce/a.json", new)],
+        "order_id string, customer_id string, product_id string, order_date date, quantity bigint, unit_price double, "
+        "store_id string, total_amount double, payment_type string, timestamp timestamp, source_file string, ingestion_timestamp timestamp")
+    clean = store.replace(cleanse.cleanse_orders(order, Run()), cleanse.ORDERS_CLEAN_TABLE)
+    pos = store.replace(cleanse.cleanse_pos(till.limit(0).drop("rejection_reason", "quarantined_at"), Run()), cleanse.POS_CLEAN_TABLE)
+    versions = store.read(dimensions.CUSTOMER_DIMENSION)
+    facts.write_fact(store, facts.fact_of(facts.unify(clean, pos), versions))
+    corrections = spark.createDataFrame([("T1", "return")], "transaction_id string, event_type string")
+    assert [r.now_clean for r in warehouse.reprocess_pos_quarantine(store, till, corrections, Run()).collect()] == [1]
+    assert [(r.source_system, r.total_amount) for r in store.read(facts.FACT_TABLE).collect()] == [("ecommerce", 7.0)]
+
+
 class Interrupted(RuntimeError):
     pass
 
@@ -95,7 +118,8 @@ def test_nightly_refresh_resumes_after_a_failure(spark, scratch, tables, monkeyp
     staged = store.read(ingest.POS_STAGING).count()
 
     monkeypatch.setattr(warehouse.NightlyRefresh, "_fact", original)
-    audit = warehouse.NightlyRefresh(store, inputs, run).execute()
+    # A new process knows the run's id only.
+    audit = warehouse.NightlyRefresh(store, inputs, Run(run_id=run.run_id)).execute()
     assert audit.count() > 0
     assert store.read(ingest.POS_STAGING).count() == staged  # nothing ingested twice
     fact = store.read(facts.FACT_TABLE).where(F.col("transaction_id").isNotNull())
@@ -107,7 +131,8 @@ def test_nightly_refresh_resumes_after_a_failure(spark, scratch, tables, monkeyp
 
     pos = with_ingested(inputs.pos_txn, ingest.POS_STAGING)
     crm = with_ingested(inputs.crm_exports, ingest.CRM_STAGING)
-    orders_clean, pos_clean = facts.clean_sources(inputs, Run(), pos=pos)
+    orders = with_ingested(inputs.web_orders, ingest.ORDER_STAGING)
+    orders_clean, pos_clean = facts.clean_sources(inputs, Run(), pos=pos, orders=orders)
     full = facts.to_fact(facts.point_in_time_lookup(
         facts.dedup_latest(facts.unify(orders_clean, pos_clean)), dimensions.build_customer_dimension(crm)
     )).where(F.col("transaction_id").isNotNull())

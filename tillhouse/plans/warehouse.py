@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "data_quality_audit"
 RUN_STEPS_TABLE = "refresh_steps"
+BEGUN = "begun"
 
 AUDIT_COLUMNS = [f.name for f in schemas.DATA_QUALITY_AUDIT.fields]
 
@@ -251,12 +252,13 @@ def reprocess_pos_quarantine(
     fixed = apply_corrections(quarantined, corrections, "transaction_id")
     clean, still = split_by_rules(fixed, cleanse.pos_valid(), cleanse.pos_reasons())
     dim = store.read(dimensions.CUSTOMER_DIMENSION).where(F.col("customer_sk") != -1)
-    empty_orders = store.read(cleanse.ORDERS_CLEAN_TABLE).limit(0)
     new_pos = clean.select(*cleanse.POS_CLEAN_COLUMNS, run.ts_col().alias("cleansed_at"))
-    # Clean versions of the same sales compete, so that a corrected old one never replaces a newer one.
-    stored = store.read(cleanse.POS_CLEAN_TABLE).join(new_pos.select("transaction_id"), "transaction_id", "left_semi")
+    # Clean versions of the same sales compete, from either channel, so that a corrected old one never replaces a newer one.
+    ids = new_pos.select("transaction_id")
+    stored = store.read(cleanse.POS_CLEAN_TABLE).join(ids, "transaction_id", "left_semi")
+    orders = store.read(cleanse.ORDERS_CLEAN_TABLE).join(ids.withColumnRenamed("transaction_id", "order_id"), "order_id", "left_semi")
     new_pos = new_pos.unionByName(stored.select(new_pos.columns))
-    latest = facts.dedup_latest(facts.unify(empty_orders, new_pos))
+    latest = facts.dedup_latest(facts.unify(orders, new_pos))
     fact_rows = facts.to_fact(facts.point_in_time_lookup(latest, dim, frequent_keys(new_pos, "customer_id")))
     facts.merge_into_fact(store, fact_rows)
     store.replace(still.withColumn("quarantined_at", run.ts_col()), cleanse.POS_QUARANTINE_TABLE)
@@ -280,20 +282,25 @@ class NightlyRefresh:
     the fact; run the checks and append the audit. Each finished step is
     recorded with the run id in ``refresh_steps``; running again with the same
     run id skips finished steps, and each step is idempotent, so a run that
-    stopped part-way resumes where it stopped.
+    stopped part-way resumes where it stopped. The time that the run's rows carry
+    is recorded before the first step, so that a new process goes on with it.
     """
 
     def __init__(self, store: Warehouse, inputs: Inputs, run: Run | None = None):
         self.store = store
         self.inputs = inputs
         self.run = run or Run()
+        if begun := [r.run_ts for r in self._steps() if r.step == BEGUN]:
+            self.run = Run(ts=begun[0], run_id=self.run.run_id)
 
     # bookkeeping
-    def finished(self) -> set[str]:
+    def _steps(self) -> list:
         if not self.store.exists(RUN_STEPS_TABLE):
-            return set()
-        rows = self.store.read(RUN_STEPS_TABLE).where(F.col("run_id") == self.run.run_id).collect()
-        return {r.step for r in rows}
+            return []
+        return self.store.read(RUN_STEPS_TABLE).where(F.col("run_id") == self.run.run_id).collect()
+
+    def finished(self) -> set[str]:
+        return {r.step for r in self._steps()} - {BEGUN}
 
     def _mark(self, step: str, detail: str = "") -> None:
         spark = self.inputs.spark
@@ -327,6 +334,8 @@ class NightlyRefresh:
         return self._staging(rows, since)
 
     def execute(self) -> DataFrame:
+        if not self._steps():
+            self._mark(BEGUN)
         done = self.finished()
         since = self._since()
         steps: list[tuple[str, Callable[[], None]]] = [
@@ -345,7 +354,7 @@ class NightlyRefresh:
         return self.store.read(AUDIT_TABLE).where(F.col("pipeline_run_id") == self.run.run_id)
 
     def _ingest(self) -> None:
-        ingest_mod.ingest(self.store, self.inputs.pos_lines, self.inputs.csv_lines, self.run)
+        ingest_mod.ingest(self.store, self.inputs.message_lines(), self.inputs.csv_lines, self.run)
 
     def _cleanse(self, since) -> None:
         pos = self.staging(ingest_mod.POS_STAGING, self.inputs.pos_txn, since)

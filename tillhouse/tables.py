@@ -23,6 +23,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ SOURCE_TABLES = (
     "crm_exports",
     "erp_stock",
     "pos_lines",
+    "order_lines",
     "csv_lines",
     "retail_txns",
     "member_profiles",
@@ -60,6 +62,10 @@ class Inputs:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def message_lines(self) -> DataFrame:
+        """The JSON landing lines of both sales channels."""
+        return self.pos_lines.unionByName(self.order_lines)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:
             return self.table(name)
@@ -225,13 +231,20 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(columns)}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{folder}'")
 
     def _publish(self, name: str, table: str, columns: Sequence[str], only_new: bool = False) -> None:
-        create = "CREATE VIEW IF NOT EXISTS" if only_new else "CREATE OR REPLACE VIEW"
-        chosen = ", ".join(f"`{c}`" for c in columns)
-        self.spark.sql(f"{create} {self.database}.{name} TBLPROPERTIES ('rows' = '{table}') AS SELECT {chosen} FROM {table}")
+        """Point the view of that name to ``table``. Altering a view is one change of the catalog, so readers never miss it."""
+        view, rows = f"{self.database}.{name}", f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {table}"
+        try:
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {rows}")
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":  # another writer was first
+                raise
+        if not only_new:
+            self.spark.sql(f"ALTER VIEW {view} AS {rows}")
 
     def _table(self, name: str) -> str:
         """The table behind the view of that name."""
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.database}.{name} ('rows')").first()["value"]
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.database}.{name}").where("col_name = 'View Text'")
+        return rows.first()["data_type"].rpartition(" FROM ")[2]
 
     def _write_partitioned(self, df: DataFrame, folder: str, column: str, sort_within: Sequence[str]) -> None:
         # Range partitioning on (partition value, clustering keys): a large day is
