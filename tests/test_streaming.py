@@ -54,7 +54,7 @@ def test_stream_to_warehouse_survives_restart(spark, scratch, tables):
     query.awaitTermination()
     resumed = sum(p["numInputRows"] for p in query.recentProgress)
     assert resumed == _landing_count(spark, folder, [2, 3])  # nothing skipped, nothing repeated
-    got = pos_stream.write_stream_fact(store).select(pos_stream.STREAM_FACT_COLUMNS[:-2])
+    got = store.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS[:-2])
 
     # Batch: every clean line, latest arrival per transaction id.
     rows = pos_stream.parse_messages(lines)
@@ -75,8 +75,8 @@ def test_resent_messages_change_nothing(spark, scratch, tables):
                             f"{scratch}/ck-{new_version()}").awaitTermination()
     pos_stream.to_warehouse(_files_stream(spark, _landing_folder(spark, lines.unionByName(resent), scratch, 2)), dim,
                             twice, f"{scratch}/ck-{new_version()}").awaitTermination()
-    a = pos_stream.write_stream_fact(once).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
-    b = pos_stream.write_stream_fact(twice).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
+    a = once.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
+    b = twice.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS[:-2]).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
@@ -172,3 +172,36 @@ def test_invalid_lines_of_all_batches_are_counted(spark, scratch, tables):
     finally:
         spark.streams.removeListener(invalid)
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_both_channels_in_any_order_give_one_fact(spark, scratch, tables):
+    inputs = Inputs(spark, tables)
+    dim = dimensions.build_customer_dimension(inputs.crm_exports).cache()
+    tills, orders = _sample(inputs.pos_lines, 150), _sample(inputs.order_lines, 150)
+    # Made up for the test: half of the orders also arrive as till messages under the same id, with another date.
+    twin = F.to_json(F.struct(*[F.get_json_object("payload", f"$.{name}").alias(name) for name in ("customer_id", "product_id", "timestamp")],
+                              F.get_json_object("payload", "$.order_id").alias("transaction_id"), F.lit("S001").alias("store_id"),
+                              F.lit("2024-03-03").alias("transaction_date"), F.lit(1).alias("quantity"), F.lit(2.5).alias("amount"),
+                              F.lit("purchase").alias("event_type")))
+    twins = orders.where("message_id % 2 = 0").withColumn("payload", twin)
+    twins = twins.withColumn("arrived_at", F.col("arrived_at") + F.when(F.col("message_id") % 3 == 0, F.expr("INTERVAL -1 DAY")).otherwise(F.expr("INTERVAL 0 DAY")))
+    tills = tills.unionByName(twins)
+
+    till_rows = pos_stream.stream_fact_rows(pos_stream.parse_messages(tills), dim)
+    order_rows = pos_stream.stream_fact_rows(pos_stream.parse_messages(orders, json_lines.ORDER_SCHEMA), dim, pos_stream.WEB_ORDERS)
+    want = {}
+    for row in sorted(till_rows.union(order_rows).collect(), key=lambda r: (r.arrived_at, r.source_system, r.message_id)):
+        want[row.transaction_id] = tuple(row)
+    assert {row[7] for row in want.values()} == {"pos", "ecommerce"}
+
+    for first in (0, 1):
+        store = Warehouse(spark, f"{scratch}/both-{new_version()}")
+        merges = [till_rows, order_rows] if first else [order_rows, till_rows]
+        for rows in (*merges, merges[0]):  # the first one arrives again
+            pos_stream.merge_arrivals(store, rows)
+        found = store.read(pos_stream.STREAM_FACT_TABLE).select(pos_stream.STREAM_FACT_COLUMNS).collect()
+        assert sorted(map(tuple, found), key=repr) == sorted(want.values(), key=repr)
+
+    one = order_rows.where("message_id % 3 = 0").orderBy(F.desc("message_id")).limit(1)
+    touched = pos_stream.merge_arrivals(store, one)
+    assert touched == [one.first().transaction_date]

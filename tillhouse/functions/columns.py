@@ -91,3 +91,10 @@ def null_safe_differs(left: Sequence[Column], right: Sequence[Column]) -> Column
 def greatest_first(cols: Sequence[str | Column]) -> list[Column]:
     """Sort order 'greatest first, NULL lowest' for each column (NaN counts highest)."""
     return [F.desc_nulls_last(c) if isinstance(c, str) else c.desc_nulls_last() for c in cols]
+
+
+def is_one_of(c: Column | str, values: Sequence) -> Column:
+    """True where ``c`` equals one of the values, of which None matches NULL; never NULL itself."""
+    c = col_of(c)
+    found = F.coalesce(c.isin([v for v in values if v is not None]), F.lit(False))
+    return found | c.isNull() if any(v is None for v in values) else found

@@ -1,4 +1,4 @@
-"""Structured Streaming over published POS messages.
+"""Structured Streaming over published POS messages and web orders.
 
 The source is any stream of landing lines (``message_id, file_name, line_no,
 payload, arrived_at``); in production a folder that new message files land
@@ -8,7 +8,7 @@ not read again and sinks are either exactly-once (the Parquet file sink) or
 tables in which a replayed batch replaces its own rows (``foreachBatch``).
 
 * ``publish``             decode, keep valid JSON objects, stamp a publish time, re-encode;
-* ``to_warehouse``        cleanse and store each batch; ``write_stream_fact`` keeps the latest arrivals;
+* ``to_warehouse``        cleanse each batch and merge it into the fact, for till messages and web orders;
 * ``sales_metrics``       daily revenue and count with a two-day watermark, first arrivals only;
 * ``quarantine_counts``   running count of lines per outcome.
 """
@@ -19,13 +19,14 @@ import logging
 import threading
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from tillhouse.functions.columns import greatest_first, money_sum
+from tillhouse.functions.columns import greatest_first, is_one_of, money_sum
 from tillhouse.operators.asof import as_of_lookup, frequent_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.rules import first_reason, is_clean
@@ -47,8 +48,8 @@ LINE_SCHEMA = T.StructType(
 )
 
 STREAM_FACT_TABLE = "stream_fact_transactions"
-STREAM_ARRIVALS_TABLE = "stream_fact_arrivals"
 STREAM_QUARANTINE_TABLE = "stream_quarantine_pos"
+STREAM_ORDER_QUARANTINE_TABLE = "stream_quarantine_orders"
 SALES_METRICS_TABLE = "stream_daily_sales"
 COUNTED_SALES_TABLE = "stream_counted_sales"
 BATCH_SALES_TABLE = "stream_batch_sales"
@@ -165,10 +166,30 @@ def publish(lines: DataFrame, sink: str, checkpoint: str, available_now: bool =
 # -------------------------------------------------------- to warehouse
 
 
-def parse_messages(lines: DataFrame) -> DataFrame:
-    """Typed POS rows of good lines with their arrival columns (no file budget)."""
-    parsed = json_lines.parse_lines(lines, json_lines.POS_SCHEMA)
-    names = [f.name for f in json_lines.POS_SCHEMA.fields]
+@dataclass(frozen=True)
+class Channel:
+    """How messages of one sales channel are read, judged and named in the fact."""
+
+    source_system: str
+    schema: T.StructType
+    valid: Callable[[], Column]
+    reasons: Callable[[], list]
+    quarantine_table: str
+    transaction_id: str
+    transaction_date: str
+    total_amount: str
+
+
+TILLS = Channel("pos", json_lines.POS_SCHEMA, cleanse.pos_valid, cleanse.pos_reasons, STREAM_QUARANTINE_TABLE,
+                "transaction_id", "transaction_date", "amount")
+WEB_ORDERS = Channel("ecommerce", json_lines.ORDER_SCHEMA, cleanse.order_valid, cleanse.order_reasons, STREAM_ORDER_QUARANTINE_TABLE,
+                     "order_id", "order_date", "total_amount")
+
+
+def parse_messages(lines: DataFrame, schema: T.StructType = json_lines.POS_SCHEMA) -> DataFrame:
+    """Typed rows of good lines with their arrival columns (no file budget)."""
+    parsed = json_lines.parse_lines(lines, schema)
+    names = [f.name for f in schema.fields]
     return parsed.where("_good").select(
         *names,
         F.col("file_name").alias("source_file"),
@@ -183,57 +204,79 @@ STREAM_FACT_COLUMNS = [
     "source_system", "created_at", "arrived_at", "message_id",
 ]
 ARRIVAL_ORDER = ("arrived_at", "message_id")  # latest arrival first
+# Of one id in both channels the till's row wins if both arrived together.
+FACT_ORDER = ("arrived_at", "source_system", "message_id")
 
 
-def stream_fact_rows(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+def stream_fact_rows(rows: DataFrame, dimension: DataFrame, channel: Channel = TILLS) -> DataFrame:
     """Clean rows of a batch as fact rows, the latest arrival per transaction id.
 
     Customers with a large share of the batch are salted in the lookup.
     """
-    clean = rows.where(is_clean(cleanse.pos_valid()))
-    latest = latest_per_key(clean, ["transaction_id"], greatest_first(ARRIVAL_ORDER))
+    clean = rows.where(is_clean(channel.valid()))
+    latest = latest_per_key(clean, [channel.transaction_id], greatest_first(ARRIVAL_ORDER))
     looked_up = as_of_lookup(latest, dimension, "customer_id", "timestamp", hot=frequent_keys(rows, "customer_id"))
     return looked_up.select(
-        "transaction_id",
+        F.col(channel.transaction_id).alias("transaction_id"),
         "customer_sk",
         "product_id",
-        "transaction_date",
+        F.col(channel.transaction_date).alias("transaction_date"),
         "quantity",
         "unit_price",
-        F.col("amount").alias("total_amount"),
-        F.lit("pos").alias("source_system"),
+        F.col(channel.total_amount).alias("total_amount"),
+        F.lit(channel.source_system).alias("source_system"),
         F.col("timestamp").alias("created_at"),
         "arrived_at",
         "message_id",
     )
 
 
-def write_stream_fact(store: Warehouse) -> DataFrame:
-    """Write the fact of all batches so far, the latest arrival per transaction id, and return it.
+_MERGING = threading.Lock()
+
+
+def merge_arrivals(store: Warehouse, rows: DataFrame) -> list:
+    """Merge fact rows into the streaming fact, where the latest arrival of an id stays; return the dates rewritten.
 
-    The stream itself only adds each batch's rows, so a batch costs the same
-    however long the stream has run. Run this as often as readers need the fact.
+    Besides the dates of ``rows`` these are the dates that hold an earlier version
+    of one of their ids. Looking for them reads ids and dates only; everything
+    else is read for the rewritten dates alone. The order of merges doesn't matter,
+    and repeating one changes nothing.
     """
-    latest = latest_per_key(store.read(STREAM_ARRIVALS_TABLE), ["transaction_id"], greatest_first(ARRIVAL_ORDER))
-    return store.replace(latest, STREAM_FACT_TABLE, partition_by="transaction_date", sort_within=("customer_sk", "product_id"))
+    dates = {r[0] for r in rows.select("transaction_date").distinct().collect()}  # one row per touched day
+    if not dates:
+        return []
+    if store.exists(STREAM_FACT_TABLE):
+        fact = store.read(STREAM_FACT_TABLE)
+        ids = rows.select(F.col("transaction_id").alias("_id"))
+        earlier = fact.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi")
+        dates |= {r[0] for r in earlier.select("transaction_date").distinct().collect()}
+        rows = fact.where(is_one_of("transaction_date", list(dates))).unionByName(rows)
+    latest = latest_per_key(rows, ["transaction_id"], greatest_first(FACT_ORDER)).select(STREAM_FACT_COLUMNS)
+    store.replace_partitions(latest, STREAM_FACT_TABLE, "transaction_date", dates, sort_within=("customer_sk", "product_id"))
+    return list(dates)
 
 
 def to_warehouse(
-    lines: DataFrame, dimension: DataFrame, store: Warehouse, checkpoint: str, available_now: bool = True
+    lines: DataFrame, dimension: DataFrame, store: Warehouse, checkpoint: str, available_now: bool = True, channel: Channel = TILLS
 ) -> StreamingQuery:
-    """Start the stream that stores each batch's bad rows with their reason and its clean ones as fact rows.
+    """Start the stream that stores each batch's bad rows with their reason and merges its clean ones into the fact.
 
-    A replayed batch replaces its own rows.
+    The fact is right after every batch. A replayed batch changes nothing. Streams
+    of both channels may run at the same time from one Spark application, which
+    merges their batches one by one.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_messages(batch).persist()
+        rows = parse_messages(batch, channel.schema).persist()
         try:
-            quarantined = rows.where(~is_clean(cleanse.pos_valid())).withColumn(
-                "rejection_reason", first_reason(cleanse.pos_reasons())
+            quarantined = rows.where(~is_clean(channel.valid())).withColumn(
+                "rejection_reason", first_reason(channel.reasons())
             ).withColumn("batch_id", F.lit(batch_id))
-            store.append(quarantined, STREAM_QUARANTINE_TABLE, load=f"batch-{batch_id}")
-            store.append(stream_fact_rows(rows, dimension), STREAM_ARRIVALS_TABLE, load=f"batch-{batch_id}")
+            store.append(quarantined, channel.quarantine_table, load=f"batch-{batch_id}")
+            arrivals = stream_fact_rows(rows, dimension, channel).persist()
+            with _MERGING:
+                merge_arrivals(store, arrivals)
+            arrivals.unpersist()
         finally:
             rows.unpersist()
 
@@ -345,15 +388,25 @@ def _fresh_run(spark: SparkSession, warehouse: Warehouse | None, label: str) ->
     return Warehouse(spark, f"{base.root}/streams/{label}/{version}"), f"{checkpoint_root(spark, base)}/{label}/{version}"
 
 
-def run_stream_to_warehouse(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Drain the landing-line stream into a fresh stream fact; return its rows."""
-    store, checkpoint = _fresh_run(spark, warehouse, "to_warehouse")
+def _drain_to_fact(spark: SparkSession, tables: str, warehouse: Warehouse | None, label: str, sources: dict[str, Channel]) -> DataFrame:
+    store, checkpoint = _fresh_run(spark, warehouse, label)
     # Written once, so that no micro-batch builds it again.
     dim = store.replace(
         dimensions.build_customer_dimension(Inputs(spark, tables).crm_exports), dimensions.CUSTOMER_DIMENSION
     )
-    _drain(lambda: to_warehouse(table_stream(spark, tables), dim, store, checkpoint))
-    return write_stream_fact(store).select(STREAM_FACT_COLUMNS[:-2])
+    for name, channel in sources.items():
+        _drain(lambda: to_warehouse(table_stream(spark, tables, name), dim, store, f"{checkpoint}/{name}", channel=channel))
+    return store.read(STREAM_FACT_TABLE).select(STREAM_FACT_COLUMNS[:-2])
+
+
+def run_stream_to_warehouse(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Drain the till messages into a fresh stream fact; return its rows."""
+    return _drain_to_fact(spark, tables, warehouse, "to_warehouse", {"pos_lines": TILLS})
+
+
+def run_stream_orders_to_warehouse(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Drain the web orders and the till messages into one fresh stream fact; return its rows."""
+    return _drain_to_fact(spark, tables, warehouse, "both_to_warehouse", {"order_lines": WEB_ORDERS, "pos_lines": TILLS})
 
 
 def run_stream_sales_metrics(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
