@@ -125,6 +125,17 @@ def test_upsert_moves_a_sale_and_empties_its_old_partition(spark, scratch):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
 
 
+def test_merge_recomputes_only_touched_days_of_the_summary(spark, scratch):
+    store = Warehouse(spark, f"{scratch}/summary-upkeep")
+    facts.write_fact(store, spark.createDataFrame([fact_row("a", 1), fact_row("b", 2), fact_row("c", 3)], FACT_DDL))
+    marked = facts.refresh_daily_summary(store).withColumn("daily_revenue", F.lit(-1.0))
+    days = [r.transaction_date for r in store.replace(marked, facts.DAILY_SUMMARY_TABLE).orderBy("transaction_date").collect()]
+    moved = spark.createDataFrame([fact_row("a", 2)], FACT_DDL)  # from the first day to the second
+    facts.merge_into_fact(store, moved)
+    found = {r.transaction_date: (r.daily_revenue == -1.0, r.transaction_count) for r in store.read(facts.DAILY_SUMMARY_TABLE).collect()}
+    assert found == {days[1]: (False, 2), days[2]: (True, 1)}
+
+
 def test_upsert_equals_full_build_for_non_null_ids(spark, scratch, tables):
     from tillhouse.plans.facts import run_upsert_fact
     from tillhouse.tables import Inputs

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import greatest_first, money_sum
+from tillhouse.functions.columns import greatest_first, is_one_of, money_sum
 from tillhouse.operators.asof import as_of_lookup, frequent_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.merge import upsert
@@ -171,13 +171,26 @@ def write_fact(store: Warehouse, fact: DataFrame) -> DataFrame:
     )
 
 
+def refresh_daily_summary(store: Warehouse, dates: list | None = None) -> DataFrame:
+    """Bring the stored daily summary up to date with the fact.
+
+    With ``dates``, only their rows are computed again, from the fact's partitions of these dates.
+    """
+    fact = store.read(FACT_TABLE)
+    if dates is None or not store.exists(DAILY_SUMMARY_TABLE):
+        return store.replace(daily_sales_summary(fact), DAILY_SUMMARY_TABLE)
+    changed = is_one_of("transaction_date", dates)
+    kept = store.read(DAILY_SUMMARY_TABLE).where(~changed)
+    return store.replace(kept.unionByName(daily_sales_summary(fact.where(changed))).coalesce(1), DAILY_SUMMARY_TABLE)
+
+
 def merge_into_fact(store: Warehouse, source: DataFrame) -> DataFrame:
     """Upsert ``source`` into the stored fact on transaction id.
 
     Only the date partitions that gain or lose a row are rewritten: those of
     the source rows and the old dates of the rows they replace (a correction
     can move a sale to another day, and its old partition must lose it even
-    if it becomes empty).
+    if it becomes empty). A stored daily summary gets new rows for these dates.
     """
     target = store.read(FACT_TABLE)
     source = source.select(FACT_COLUMNS)
@@ -187,11 +200,10 @@ def merge_into_fact(store: Warehouse, source: DataFrame) -> DataFrame:
         source.select("transaction_date").unionByName(replaced.select("transaction_date")).distinct().collect()
     )
     dates = [r[0] for r in touched]  # one row per touched day: bounded by the calendar
-    date_set = F.col("transaction_date").isin([d for d in dates if d is not None])
-    if any(d is None for d in dates):
-        date_set = date_set | F.col("transaction_date").isNull()
-    merged = upsert(target.where(date_set), source, "transaction_id")
+    merged = upsert(target.where(is_one_of("transaction_date", dates)), source, "transaction_id")
     store.replace_partitions(merged, FACT_TABLE, "transaction_date", dates, sort_within=("customer_sk", "product_id"))
+    if store.exists(DAILY_SUMMARY_TABLE):
+        refresh_daily_summary(store, dates)
     return store.read(FACT_TABLE)
 
 
@@ -262,6 +274,8 @@ def load_one_day(store: Warehouse, fact: DataFrame, day: dt.date) -> DataFrame:
     rows = fact.where(F.col("transaction_date") == F.lit(day))
     store.replace_partitions(rows.select(FACT_COLUMNS), FACT_TABLE, "transaction_date", [day],
                              sort_within=("customer_sk", "product_id"))
+    if store.exists(DAILY_SUMMARY_TABLE):
+        refresh_daily_summary(store, [day])
     return store.read(FACT_TABLE).where(F.col("transaction_date") == F.lit(day))
 
 
@@ -287,5 +301,5 @@ def run_export_parquet(spark: SparkSession, tables: str, target: str | None = No
 def run_daily_sales_summary(spark: SparkSession, tables: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the fact and the daily summary table materialized from it."""
     store = warehouse or Warehouse.default(spark)
-    fact = run_build_fact(spark, tables, store)
-    return store.replace(daily_sales_summary(fact), DAILY_SUMMARY_TABLE)
+    run_build_fact(spark, tables, store)
+    return refresh_daily_summary(store)

@@ -411,6 +411,8 @@ class NightlyRefresh:
             facts.merge_into_fact(self.store, new_facts)
         else:
             facts.write_fact(self.store, new_facts)
+        if not self.store.exists(facts.DAILY_SUMMARY_TABLE):
+            facts.refresh_daily_summary(self.store)
 
     def _validate(self) -> None:
         fact = self.store.read(facts.FACT_TABLE)
