@@ -79,7 +79,7 @@ def key_rows(block: int, keys: np.ndarray, ranks: np.ndarray | None, n_buckets:
 
 def in_buckets(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that puts keys with these hashes bucket by bucket, and the bounds of the buckets."""
-    bucket = (mix(hashes) % np.uint64(n_buckets)).astype(np.int64)
+    bucket = (mix(hashes) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))  # small numbers sort faster
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(n_buckets + 1))
 
@@ -90,7 +90,7 @@ def ask(keys: DataFrame, dtype: type) -> DataFrame:
     def answer(rows: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_buffer(), dtype) for x in rows["keys"]]
         values = np.concatenate(sent)
-        order = np.argsort(values, kind="stable")
+        order = np.argsort(values)
         values = values[order]
         starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
         sizes = np.diff(np.r_[starts, len(values)])
