@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
+from tillhouse import tables as table_store
 from tillhouse.tables import Warehouse, new_version
 
 
@@ -52,3 +55,17 @@ def test_writers_at_once_get_exactly_their_rows(spark, scratch):
         assert all(pool.map(write, range(12)))
     assert store.read("log").count() == 24_000
     assert store.read("same").count() == 2000
+
+
+def test_a_cluster_may_keep_its_tables_in_a_mounted_folder(spark, scratch, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://head:7077")
+    before = spark.conf.get("spark.tillhouse.warehouse")
+    spark.conf.set("spark.tillhouse.warehouse", f"file:{scratch}/mounted-{new_version()}")
+    try:
+        rows = Warehouse.default(spark).append(spark.createDataFrame([(1,), (2,)], "x int"), "t")
+        assert sorted(r.x for r in rows.collect()) == [1, 2]
+        monkeypatch.setattr(table_store, "is_shared", lambda *_: False)
+        with pytest.raises(ValueError, match="local to one machine"):
+            Warehouse.default(spark)
+    finally:
+        spark.conf.set("spark.tillhouse.warehouse", before)
