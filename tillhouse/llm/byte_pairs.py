@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +74,19 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return sequence_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:])
 
 
+def numbered_words(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[str]]:
+    """The distinct words of all texts, sorted, and each text as places among them. Only distinct words stay in memory."""
+    numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+    found = []
+    for text in texts:
+        words = cut_words(text.as_py() or "")
+        found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    distinct = sorted(numbers)
+    place = np.empty(len(distinct), np.int32)
+    place[np.fromiter(map(numbers.__getitem__, distinct), np.int32, len(distinct))] = np.arange(len(distinct))
+    return [place[own] for own in found], distinct
+
+
 def pack_lists(lengths: np.ndarray, values: np.ndarray) -> bytes:
     """Lists as their lengths and all values together: Arrow's own rising offsets compress badly."""
     return B.pack(pa.table({"lengths": pa.array([lengths.astype(np.uint32)]), "values": pa.array([values])}))
@@ -94,12 +109,8 @@ def encode(docs: DataFrame, ranks: Broadcast, block_bytes: int = B.BLOCK_BYTES)
     n_buckets = math.ceil(n_blocks / 4)
     blocks = B.into_blocks(docs, n_blocks)
 
-    def vocabulary(rows: pa.Table) -> tuple[list[list[str]], list[str]]:
-        texts = [cut_words(text or "") for text in rows["text"].to_pylist()]
-        return texts, sorted(set().union(*texts))
-
     def send(key: tuple, rows: pa.Table) -> pa.Table:
-        words = pa.array(vocabulary(B.unpack(rows["part"]))[1], pa.string())
+        words = pa.array(numbered_words(B.unpack(rows["part"])["text"])[1], pa.string())
         order, bounds = B.in_buckets(word_hashes(words), n_buckets)
         data, offsets = text_bytes(words.take(pa.array(order)))
         kept = np.flatnonzero(np.diff(bounds))
@@ -122,14 +133,15 @@ def encode(docs: DataFrame, ranks: Broadcast, block_bytes: int = B.BLOCK_BYTES)
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "ids": pa.array(back, pa.binary())})
 
     def reassemble(block: int, rows: pa.Table, back: pa.Table) -> pa.Table:
-        texts, words = vocabulary(rows)
+        texts, words = numbered_words(rows["text"])
         order, _ = B.in_buckets(word_hashes(pa.array(words, pa.string())), n_buckets)
         offsets, values = joined(unpack_lists(back.sort_by("bucket")["ids"]))
         ids, lengths = pa.ListArray.from_arrays(offsets, values), np.diff(offsets)
-        place = dict(zip((words[i] for i in order), range(len(order))))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
         out, counts = [], []
         for text in texts:
-            at = np.fromiter(map(place.__getitem__, text), np.int64, len(text))
+            at = place[text]
             own = ids.take(pa.array(at)).flatten().to_numpy()
             counts.append(int(lengths[at].sum()))
             out.append(own.astype("<u4").tobytes())
