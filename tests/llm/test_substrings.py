@@ -1,11 +1,12 @@
 """Substring removal against a dictionary of all 50-byte strings; merging of runs against sorting."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
 from tillhouse.llm import suffix_runs
-from tillhouse.llm.substrings import drop_repeated_strings
+from tillhouse.llm.substrings import drop_repeated_strings, find_anchors, questions
 
 
 def expected(texts, size=50):
@@ -50,6 +51,34 @@ def test_equals_plain_search(documents):
     assert got == want
 
 
+def test_equals_plain_search_from_document_zero(documents):
+    texts = [text for text in made_up_texts(4) if text]
+    found = drop_repeated_strings(documents(*texts, first=0), block_bytes=4000).collect()
+    assert {r.doc_id + 1: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected(texts)
+
+
+def test_a_key_of_many_documents_is_sent_twice_at_most():
+    data = np.random.default_rng(3).integers(97, 123, 50 * 400).astype(np.uint8)
+    data.reshape(50, 400)[:, :200] = data[:200]
+    anchors = find_anchors(data, np.arange(51) * 400)
+    anchors.around[::2] = 0  # as for bytes that don't recur
+    keys, ranks, own, later = questions(anchors, np.arange(50))
+    assert np.unique(keys, return_counts=True)[1].max() == 2
+    assert len(own) == len(later) == 3 * len(anchors.at)
+    assert len(keys) == len(ranks) < len(own)
+
+
+def test_merging_keeps_no_object_per_string():
+    rows = np.random.default_rng(5).integers(0, 256, (40_000, 50)).astype(np.uint8)
+    runs = [suffix_runs.front_coded(part[suffix_runs.sort_rows(part)]) for part in np.split(rows, 20)]
+    tracemalloc.start()
+    merged = suffix_runs.merge(runs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(list(merged)) == len(rows)
+    assert peak < 150 * len(rows)
+
+
 def test_empty_table(documents):
     assert drop_repeated_strings(documents("x").limit(0)).count() == 0
 

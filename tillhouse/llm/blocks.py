@@ -20,6 +20,7 @@ from tillhouse.llm.words import mix
 
 BLOCK_BYTES = 4 << 20
 ZSTD = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+PLAIN_ZSTD = pa.Codec("zstd", compression_level=3)
 KEYS = "bucket int, block int, keys binary, ranks binary"
 
 
@@ -30,6 +31,25 @@ def pack(table: pa.Table | pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """One array, compressed. There is a piece for every block and bucket, so a schema in each would outgrow the values."""
+    return values.nbytes.to_bytes(8, "little") + PLAIN_ZSTD.compress(np.ascontiguousarray(values), asbytes=True)
+
+
+def expand(piece: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    """The array that was squeezed into a piece."""
+    data = piece.as_buffer()
+    return np.frombuffer(PLAIN_ZSTD.decompress(data.slice(8), int.from_bytes(data.slice(0, 8).to_pybytes(), "little")), dtype)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. For millions of hashes sorting is several times as fast as the hash table of np.unique."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def unpack(parts: pa.ChunkedArray) -> pa.Table:
     """The documents of a block, in an order that depends on their contents only."""
     table = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in parts)
@@ -67,7 +87,8 @@ def key_rows(block: int, keys: np.ndarray, ranks: np.ndarray | None, n_buckets:
     order, bounds = in_buckets(keys if spread is None else spread, n_buckets)
     keys = keys[order]
     sent = [keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-    own = [pack(pa.table({"rank": ranks[order][a:b]})) if ranks is not None else None for a, b in zip(bounds, bounds[1:])]
+    ranks = ranks[order] if ranks is not None else None
+    own = [squeeze(ranks[a:b]) if ranks is not None else None for a, b in zip(bounds, bounds[1:])]
     kept = [i for i, x in enumerate(sent) if x]
     return pa.table({
         "bucket": pa.array(kept, pa.int32()),
@@ -96,13 +117,13 @@ def ask(keys: DataFrame, dtype: type) -> DataFrame:
         sizes = np.diff(np.r_[starts, len(values)])
         found = np.repeat(sizes > 1, sizes).astype(np.uint8)
         if rows["ranks"].null_count == 0:
-            ranks = np.concatenate([pa.ipc.open_stream(x.as_buffer()).read_all()["rank"].to_numpy() for x in rows["ranks"]])[order]
+            ranks = np.concatenate([expand(x, np.int64) for x in rows["ranks"]])[order]
             least, most = np.minimum.reduceat(ranks, starts), np.maximum.reduceat(ranks, starts)
             found += 2 * (ranks > np.repeat(least, sizes)).astype(np.uint8) + 4 * np.repeat(least < most, sizes).astype(np.uint8)
         back = np.empty(len(found), np.uint8)
         back[order] = found
         pieces = np.split(back, np.cumsum([len(x) for x in sent])[:-1])
-        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "found": pa.array([pack(pa.table({"found": x})) for x in pieces], pa.binary())})
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "found": pa.array([squeeze(x) for x in pieces], pa.binary())})
 
     # Dealt by block here, so that Spark reuses the answers instead of finding them again for each step.
     return keys.groupBy("bucket").applyInArrow(answer, "block int, bucket int, found binary").repartition("block")
@@ -113,7 +134,7 @@ def answers(rows: pa.Table, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     order, bounds = in_buckets(hashes, n_buckets)
     out = np.zeros(len(hashes), np.uint8)
     for bucket, found in zip(rows["bucket"].to_pylist(), rows["found"]):
-        out[order[bounds[bucket] : bounds[bucket + 1]]] = pa.ipc.open_stream(found.as_buffer()).read_all()["found"].to_numpy()
+        out[order[bounds[bucket] : bounds[bucket + 1]]] = expand(found, np.uint8)
     return out
 
 

@@ -10,8 +10,8 @@ suffixes can have an equal anywhere; only these are exchanged.
 2. Where all windows of an anchor together, up to 84 bytes, stand in an earlier
    document, all of them go. Where they are alike wherever it recurs, nothing is open.
 3. The windows of the remaining anchors, at the edges of repeated passages, are
-   sorted in each block. The front-coded runs are exchanged by range and merged
-   with a loser tree; a window equal to one of an earlier document goes.
+   sorted in each block. The front-coded runs are exchanged by range and merged;
+   a window equal to one of an earlier document goes.
 
 Null texts are empty. Documents without doc_id count as the last ones.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import blocks as B
-from tillhouse.llm.suffix_runs import common_prefixes, front_coded, merge, sort_rows
+from tillhouse.llm.suffix_runs import coded_run, common_prefixes, front_coded, merge, sort_rows, tail_bytes
 from tillhouse.llm.words import BYTE_VALUES, SequenceHashes, doc_slices, mix, text_bytes
 
 LENGTH = 50
@@ -38,6 +38,7 @@ PLACES = LENGTH - GRAM + 1
 HALF = PLACES // 2
 LAST = np.iinfo(np.int64).max
 SPLITTERS_FROM = 2_000
+SAMPLED_WINDOWS = 200_000
 
 
 def sliding(values: np.ndarray, size: int, best) -> np.ndarray:
@@ -104,7 +105,7 @@ def short(hashes: np.ndarray) -> np.ndarray:
 
 def recurring(anchors: Anchors, found: pa.Table, n_buckets: int) -> Anchors:
     """Anchors with 33 bytes that recur; what doesn't is set to 0."""
-    halves = short(np.r_[anchors.around, anchors.after])
+    halves = np.r_[anchors.around, anchors.after]
     keys, own, counts = np.unique(halves, return_inverse=True, return_counts=True)
     again = ((B.answers(found, keys, n_buckets) > 0) | (counts > 1))[own] & (halves > 0)
     around, after = np.split(again, 2)
@@ -112,37 +113,58 @@ def recurring(anchors: Anchors, found: pa.Table, n_buckets: int) -> Anchors:
     return anchors.take(np.flatnonzero(around | after))
 
 
-def questions(anchors: Anchors, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and ranks that ask whether halves have several surroundings, and surroundings an earlier owner."""
-    ranks = anchors.whole.view(np.int64)
-    pairs = [(anchors.around, ranks), (mix(anchors.after), ranks), (mix(anchors.whole), ids[anchors.doc])]
-    return np.concatenate([k for k, _ in pairs]), np.concatenate([r for _, r in pairs])
+def questions(anchors: Anchors, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and ranks that ask whether halves have several surroundings, and surroundings an earlier owner.
+
+    Each key goes out with its least rank, and once more with its greatest if that differs. So a passage that every
+    document holds costs two keys a block. The third array tells which key each anchor's three questions have, the
+    last one whether the block itself has a lower rank for it.
+    """
+    surroundings = anchors.whole.view(np.int64)
+    keys = np.concatenate([anchors.around, mix(anchors.after), mix(anchors.whole)])
+    ranks = np.concatenate([surroundings, surroundings, ids[anchors.doc]])
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    own = np.empty(len(keys), np.int64)
+    own[order] = np.cumsum(new) - 1
+    starts = np.flatnonzero(new)
+    least, most = np.minimum.reduceat(ranks[order], starts), np.maximum.reduceat(ranks[order], starts)
+    several = np.flatnonzero(least < most)
+    keys = keys[order[starts]]
+    return np.r_[keys, keys[several]], np.r_[least, most[several]], own, ranks > least[own]
 
 
 def settle(anchors: Anchors, found: pa.Table, ids: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bounds of surroundings that go as a whole, and starts of the windows still to compare."""
-    keys, _ = questions(anchors, ids)
-    around, after, whole = np.split(B.answers(found, keys, n_buckets), 3)
-    gone = whole & 2 > 0
+    keys, _, own, later = questions(anchors, ids)
+    around, after, whole = np.split(B.answers(found, keys, n_buckets)[own], 3)
+    gone = (whole & 2 > 0) | np.split(later, 3)[2]
     windows = []
     for mixed, nearest, farthest in (((after & 4 > 0) & (anchors.after > 0), 0, HALF - 1), ((around & 4 > 0) & (anchors.around > 0), HALF, PLACES - 1)):
         own = np.flatnonzero(mixed & ~gone)
         starts = anchors.at[own, None] - np.arange(nearest, farthest + 1)
         windows.append(starts[(starts >= anchors.low[own, None]) & (starts + LENGTH <= anchors.high[own, None])])
-    return anchors.low[gone], anchors.high[gone], np.unique(np.concatenate(windows))
+    return anchors.low[gone], anchors.high[gone], B.distinct(np.concatenate(windows))
 
 
-def first_words(rows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(rows[:, :8]).view(">u8")[:, 0].astype(np.uint64)
+def as_strings(rows: np.ndarray) -> np.ndarray:
+    """The rows of a matrix of bytes as NumPy's strings, which compare byte by byte."""
+    return np.ascontiguousarray(rows).view(f"S{LENGTH}")[:, 0]
 
 
 def pick_splitters(docs: DataFrame, count: int) -> np.ndarray:
-    """Bounds of ranges that hold about as many suffixes each, from a bounded sample of documents."""
-    sample = docs.where(F.length("text") >= LENGTH).select(F.substring("text", 1, 4096).alias("text")).limit(SPLITTERS_FROM).toArrow()
-    data, _ = text_bytes(sample["text"])
-    if len(data) < 8 or count < 2:
-        return np.zeros(0, np.uint64)
-    return np.unique(np.quantile(np.sort(first_words(np.lib.stride_tricks.sliding_window_view(data, 8)[::7])), np.arange(1, count) / count, method="nearest"))
+    """Bounds of ranges that hold about as many suffixes each, from a bounded sample of documents.
+
+    They are whole windows, so that a beginning that many passages share is split as well.
+    """
+    docs = docs.where(F.length("text") >= LENGTH).select(F.substring("text", 1, 4096).alias("text"))
+    share = min(1.0, SPLITTERS_FROM / max(1, docs.count()))
+    data, _ = text_bytes(docs.sample(share, seed=1).limit(2 * SPLITTERS_FROM).toArrow()["text"])
+    if len(data) < LENGTH or count < 2:
+        return np.zeros(0, f"S{LENGTH}")
+    windows = np.sort(as_strings(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[:: len(data) // SAMPLED_WINDOWS + 1]))
+    return np.unique(windows[np.arange(1, count) * len(windows) // count])
 
 
 def drop_repeated_strings(docs: DataFrame, block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
@@ -164,11 +186,14 @@ def drop_repeated_strings(docs: DataFrame, block_bytes: int = B.BLOCK_BYTES) ->
 
     def send_halves(key: tuple, rows: pa.Table) -> pa.Table:
         anchors = opened(B.unpack(rows["part"]))[3]
-        return B.key_rows(key[0].as_py(), np.unique(short(np.r_[anchors.around, anchors.after])), None, n_buckets)
+        halves = B.distinct(np.r_[anchors.around, anchors.after])
+        # Half of each hash is sent. All of it deals them into buckets, so more documents don't make more of them look alike.
+        return B.key_rows(key[0].as_py(), short(halves), None, n_buckets, halves)
 
     def send_surroundings(block: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         _, _, ids, anchors = opened(docs)
-        return B.key_rows(block, *questions(recurring(anchors, found, n_buckets), ids), n_buckets)
+        keys, ranks, _, _ = questions(recurring(anchors, found, n_buckets), ids)
+        return B.key_rows(block, keys, ranks, n_buckets)
 
     def open_windows(docs: pa.Table, found: pa.Table):
         data, offsets, ids, anchors = opened(docs)
@@ -179,32 +204,38 @@ def drop_repeated_strings(docs: DataFrame, block_bytes: int = B.BLOCK_BYTES) ->
         new = common_prefixes(rows) < LENGTH
         owner = ids[np.searchsorted(offsets, starts, "right") - 1]
         first = np.minimum.reduceat(owner, np.flatnonzero(new)) if len(owner) else owner
-        bounds = np.r_[0, np.searchsorted(first_words(rows[new]), splitters), new.sum()]
+        bounds = np.r_[0, np.searchsorted(as_strings(rows[new]), splitters), new.sum()]
         return data, offsets, low, high, starts, owner, rows[new], np.cumsum(new) - 1, first, bounds
 
     def send_runs(block: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         *_, rows, _, first, bounds = open_windows(docs, found)
         kept = np.flatnonzero(np.diff(bounds))
-        runs = [B.pack(front_coded(rows[bounds[i] : bounds[i + 1]]).append_column("owner", pa.array(first[bounds[i] : bounds[i + 1]]))) for i in kept]
-        return pa.table({"bucket": pa.array(kept, pa.int32()), "block": pa.array([block] * len(kept), pa.int32()), "run": pa.array(runs, pa.binary())})
+        runs = [front_coded(rows[bounds[i] : bounds[i + 1]]) for i in kept]
+        return pa.table({
+            "bucket": pa.array(kept, pa.int32()),
+            "block": pa.array([block] * len(kept), pa.int32()),
+            "shared": pa.array([B.squeeze(run["shared"].to_numpy()) for run in runs], pa.binary()),
+            "tails": pa.array([B.squeeze(tail_bytes(run)) for run in runs], pa.binary()),
+            "owners": pa.array([B.squeeze(first[bounds[i] : bounds[i + 1]]) for i in kept], pa.binary()),
+        })
 
     def merge_runs(rows: pa.Table) -> pa.Table:
-        runs = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in rows["run"]]
-        order = np.array(list(merge(runs)), np.int64).reshape(-1, 2)
+        runs = [coded_run(B.expand(shared, np.uint8), B.expand(tails, np.uint8), LENGTH) for shared, tails in zip(rows["shared"], rows["tails"])]
+        order = merge(runs)
         starts = np.flatnonzero(order[:, 1] < LENGTH)
         owners = np.empty(len(order), np.int64)
         places = np.argsort(order[:, 0], kind="stable")
-        owners[places] = np.concatenate([run["owner"].to_numpy() for run in runs])
+        owners[places] = np.concatenate([B.expand(x, np.int64) for x in rows["owners"]])
         earlier = owners > np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.r_[starts, len(owners)]))
         pieces = np.split(earlier[places].astype(np.uint8), np.cumsum([len(run) for run in runs])[:-1])
-        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "found": pa.array([B.pack(pa.table({"found": x})) for x in pieces], pa.binary())})
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "found": pa.array([B.squeeze(x) for x in pieces], pa.binary())})
 
     def finish(block: int, docs: pa.Table, found: pa.Table) -> pa.Table:
         data, offsets, low, high, starts, owner, rows, group, first, bounds = open_windows(docs, found)
         earlier = np.zeros(len(rows), np.uint8)
         back = step(found, 3)
         for bucket, answer in zip(back["bucket"].to_pylist(), back["found"]):
-            earlier[bounds[bucket] : bounds[bucket + 1]] = pa.ipc.open_stream(answer.as_buffer()).read_all()["found"].to_numpy()
+            earlier[bounds[bucket] : bounds[bucket + 1]] = B.expand(answer, np.uint8)
         late = starts[(earlier[group] > 0) | (owner > first[group])]
         change = np.zeros(len(data) + 1, np.int32)
         np.add.at(change, np.r_[low, late], 1)
@@ -220,7 +251,7 @@ def drop_repeated_strings(docs: DataFrame, block_bytes: int = B.BLOCK_BYTES) ->
 
     halves = B.ask(blocks.groupBy("block").applyInArrow(send_halves, B.KEYS), np.uint32).withColumn("step", F.lit(1))
     known = halves.unionByName(B.ask(B.with_answers(blocks, halves, send_surroundings, B.KEYS), np.uint64).withColumn("step", F.lit(2)))
-    runs = B.with_answers(blocks, known, send_runs, "bucket int, block int, run binary")
+    runs = B.with_answers(blocks, known, send_runs, "bucket int, block int, shared binary, tails binary, owners binary")
     merged = runs.groupBy("bucket").applyInArrow(merge_runs, "block int, bucket int, found binary").withColumn("step", F.lit(3))
     return B.with_answers(blocks, known.unionByName(merged), finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

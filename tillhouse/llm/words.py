@@ -6,6 +6,7 @@ which is how Arrow holds them; nothing here makes a Python object per word.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,6 +45,16 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
+    return _first_powers(base)[:count] if count <= 2 * SLICE_BYTES else _new_powers(base, count)
+
+
+@functools.cache
+def _first_powers(base: np.uint64) -> np.ndarray:
+    """As many as a slice needs; every slice uses the same."""
+    return _new_powers(base, 2 * SLICE_BYTES)
+
+
+def _new_powers(base: np.uint64, count: int) -> np.ndarray:
     steps = np.full(count, base, np.uint64)
     if count:
         steps[0] = 1
