@@ -5,8 +5,8 @@
 2. The most frequent words are encoded once and compiled, with their ids, into a
    minimal acyclic transducer (``lexicon``). Spark sends its file to every machine.
 3. Every stretch of text looks its distinct words up there. Words that the lexicon
-   lacks are merged by the tokenizers library, so results don't depend on which
-   words it holds. Texts aren't shuffled.
+   lacks are merged there and then (``word_merges``), so results don't depend on
+   which words it holds. Texts aren't shuffled.
 
 Special tokens that stand in a text become their ids, as the library does by
 default. Decoding joins the tokens of the ids with spaces, which is what the
@@ -35,6 +35,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.lexicon import Lexicon, write_lexicon
 from tillhouse.llm.storage import cut
+from tillhouse.llm.word_merges import WordMerger, tables
 from tillhouse.llm.words import doc_slices, text_bytes
 
 #: The lexicon's size. It changes the speed only.
@@ -54,8 +55,9 @@ def open_tokenizer(vocabulary: str) -> Tokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def opened(vocabulary: Broadcast, lexicon: str) -> tuple[Tokenizer, Lexicon]:
-    return open_tokenizer(vocabulary.value), Lexicon(SparkFiles.get(lexicon))
+def opened(shared: Broadcast, lexicon: str) -> tuple[WordMerger, Lexicon]:
+    vocabulary, known = shared.value
+    return WordMerger(open_tokenizer(vocabulary), known), Lexicon(SparkFiles.get(lexicon))
 
 
 def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
@@ -100,12 +102,11 @@ def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str
     return os.path.basename(path)
 
 
-def ids_of_words(words: pa.Array, tokenizer: Tokenizer, lexicon: Lexicon) -> pa.ListArray:
+def ids_of_words(words: pa.Array, merger: WordMerger, lexicon: Lexicon) -> pa.ListArray:
     """The ids of distinct words."""
     ranks = lexicon.ranks(words)
     unseen = np.flatnonzero(ranks < 0)
-    merged = tokenizer.encode_batch(words.take(pa.array(unseen)).to_pylist(), add_special_tokens=False)
-    lists = pa.concat_arrays([lexicon.lists, pa.array([own.ids for own in merged], pa.list_(pa.int32()))])
+    lists = pa.concat_arrays([lexicon.lists, merger(words.take(pa.array(unseen)))])
     ranks[unseen] = len(lexicon.lists) + np.arange(len(unseen))
     return lists.take(pa.array(ranks))
 
@@ -118,7 +119,7 @@ def encode(docs: DataFrame, vocabulary: str, words: list[str] | None = None) ->
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.col("text").cast("string"))
     lexicon = share_lexicon(spark, frequent_words(docs) if words is None else words, vocabulary)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast((vocabulary, tables(open_tokenizer(vocabulary))))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_parts(batches):
