@@ -43,7 +43,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Token ids of all documents, and the digest of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = spark.sparkContext.broadcast(byte_pairs.read_ranks(path))
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    # Stored in between, as a task that encodes and decodes at once keeps two Python processes, each with its memory.
+    decoded = byte_pairs.decode(stored(byte_pairs.encode(docs, ranks), "token-ids"), ranks)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -31,3 +33,23 @@ def test_equals_whole_texts(spark, documents, ranks):
 
 def test_empty_table(documents, ranks):
     assert byte_pairs.encode(documents("x").limit(0), ranks).count() == 0
+
+
+def traced_peak(run):
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_hashing_and_encoding_many_words(ranks):
+    words = pa.array([f"word{i}" for i in range(400_000)])
+    hashes, peak = traced_peak(lambda: byte_pairs.word_hashes(words))
+    assert len(np.unique(hashes)) == len(words)
+    assert hashes[-1] == byte_pairs.word_hashes(words[-1:])[0]
+    assert peak < 40e6
+    encoder = byte_pairs.encoding(ranks)
+    ids, peak = traced_peak(lambda: byte_pairs.ids_of_words(words[:100_000], encoder))
+    assert ids[-1].as_py() == encoder.encode_ordinary(" word99999") and len(ids) == 100_000
+    assert peak < 8e6

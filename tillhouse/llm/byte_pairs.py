@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.llm import blocks as B
-from tillhouse.llm.words import sequence_hashes, text_bytes
+from tillhouse.llm.words import doc_slices, sequence_hashes, text_bytes
 
 #: Contractions; letters, digits or other signs with one space before them at most; white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +44,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACES = "\t-\r \x85\xa0  -     　"
 INSIDE_SPACES = re.compile(f"[{SPACES}]{{3}}")
 SAFE_CUT = re.compile(f"(?<=[^{SPACES}])(?=[ \n])|(?=[ \n][^{SPACES}])")
+#: Words that are Python objects at a time while they are encoded.
+WORDS_AT_ONCE = 1 << 13
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,8 +73,19 @@ def word_text(word: str) -> str:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word. It takes eight bytes and more for each of the text, so a slice at a time."""
     data, offsets = text_bytes(words)
-    return sequence_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:])
+    hashes = np.empty(len(words), np.uint64)
+    for a, b in doc_slices(offsets):
+        own = offsets[a : b + 1] - offsets[a]
+        hashes[a:b] = sequence_hashes(data[offsets[a] : offsets[b]].astype(np.uint64) + np.uint64(1), own[:-1], own[1:])
+    return hashes
+
+
+def ids_of_words(words: pa.Array, encoder: tiktoken.Encoding) -> pa.ListArray:
+    """The ids of distinct words."""
+    slices = (words[a : a + WORDS_AT_ONCE].to_pylist() for a in range(0, len(words), WORDS_AT_ONCE))
+    return pa.concat_arrays([pa.array([encoder.encode_ordinary(word_text(word)) for word in own], pa.list_(pa.int32())) for own in slices])
 
 
 def numbered_words(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[str]]:
@@ -122,19 +136,20 @@ def encode(docs: DataFrame, ranks: Broadcast, block_bytes: int = B.BLOCK_BYTES)
 
     def encode_once(rows: pa.Table) -> pa.Table:
         sent = unpack_lists(rows["words"])
+        ends = np.cumsum([0, *(len(lengths) for lengths, _ in sent)])
         offsets, data = joined(sent)
+        del sent
         words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        to_ids = encoding(ranks).encode_ordinary
-        ids = pa.array([to_ids(word_text(word)) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-        ids = ids.take(words.indices)
-        ends = np.cumsum([len(lengths) for lengths, _ in sent])
-        parts = [ids[end - len(lengths) : end] for (lengths, _), end in zip(sent, ends)]
+        del offsets, data
+        ids = ids_of_words(words.dictionary, encoding(ranks))
+        parts = (ids.take(words.indices[a:b]) for a, b in zip(ends, ends[1:]))
         back = [pack_lists(np.diff(part.offsets.to_numpy()), part.flatten().to_numpy()) for part in parts]
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "ids": pa.array(back, pa.binary())})
 
     def reassemble(block: int, rows: pa.Table, back: pa.Table) -> pa.Table:
         texts, words = numbered_words(rows["text"])
         order, _ = B.in_buckets(word_hashes(pa.array(words, pa.string())), n_buckets)
+        del words
         offsets, values = joined(unpack_lists(back.sort_by("bucket")["ids"]))
         ids, lengths = pa.ListArray.from_arrays(offsets, values), np.diff(offsets)
         place = np.empty(len(order), np.int64)
@@ -158,8 +173,11 @@ def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in ranks.value.items()}.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token_bytes, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            sizes = pc.binary_length(batch.column("ids")).to_numpy()
+            for a, b in doc_slices(np.r_[0, np.cumsum(sizes, dtype=np.int64)]):
+                rows = batch.slice(a, b - a)
+                texts = [b"".join(map(token_bytes, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in rows.column("ids")]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(look_up, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
